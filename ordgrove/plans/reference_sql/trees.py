@@ -59,8 +59,8 @@ p1 AS (SELECT l.tree_id, l.node_id, l.depth, l.prediction, l.branch_value AS b0,
 p2 AS (SELECT p.*, q.split_feature AS f1, q.branch_value AS b2, q.parent_id AS up2 FROM p1 p LEFT JOIN n q ON q.tree_id = p.tree_id AND q.node_id = p.up1),
 p3 AS (SELECT p.*, q.split_feature AS f2 FROM p2 p LEFT JOIN n q ON q.tree_id = p.tree_id AND q.node_id = p.up2)
 SELECT tree_id, node_id, depth, prediction,
-       concat_ws(' AND ', CASE WHEN f2 IS NOT NULL THEN f2 || ' = ' || b2 END,
-                          CASE WHEN f1 IS NOT NULL THEN f1 || ' = ' || b1 END,
-                          CASE WHEN f0 IS NOT NULL THEN f0 || ' = ' || b0 END) AS rule
+       concat_ws(' AND ', CASE WHEN f2 IS NOT NULL THEN f2 || ' = ' || coalesce(b2, '?') END,
+                          CASE WHEN f1 IS NOT NULL THEN f1 || ' = ' || coalesce(b1, '?') END,
+                          CASE WHEN f0 IS NOT NULL THEN f0 || ' = ' || coalesce(b0, '?') END) AS rule
 FROM p3
 """
