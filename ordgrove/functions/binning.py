@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 
 def edge_values(lo: float | None, hi: float | None, n_edges: int) -> list[float] | None:
-    """The ``n_edges`` edges lo + i*(hi - lo)/(n_edges - 1), the last equal to hi."""
+    """The ``n_edges`` edges lo + i * step, step = (hi - lo)/(n_edges - 1), the last equal to hi."""
     if lo is None or hi is None:
         return None
     k = n_edges - 1
-    edges = [lo + (i * (hi - lo)) / k for i in range(k)]
+    step = (hi - lo) / k
+    edges = [lo + i * step for i in range(k)]
     edges.append(hi)
     return edges
 

@@ -14,8 +14,9 @@ r_gumbel   1 - exp(-exp(x))        exp(x - exp(x))
 
 Spark has no ``erf``, so Phi is evaluated with Hart's double-precision
 rational approximation of the normal tail (Hart, *Computer Approximations*,
-1968, as restated by West, 2005).  The tail form is accurate to about 1e-15
-relative error, which keeps log-probabilities of unlikely levels finite.
+1968, as restated by West, 2005).  It returns the lower tail directly, with a
+relative error near 1e-14 around the centre and below 1e-8 far in the tails,
+which keeps log-probabilities of unlikely levels finite.
 Interval probabilities in the upper tail are taken as differences of survival
 functions so that they do not cancel to zero.
 """

@@ -188,7 +188,7 @@ def class_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFra
     df = _levels_with_features(spark, folder)
     ext = df.groupBy("level").agg(F.min("popularity").alias("lo"), F.max("popularity").alias("hi"))
     edges = F.array(
-        *[F.col("lo") + (F.lit(float(i)) * (F.col("hi") - F.col("lo"))) / F.lit(float(bins)) for i in range(bins)],
+        *[F.col("lo") + F.lit(float(i)) * ((F.col("hi") - F.col("lo")) / F.lit(float(bins))) for i in range(bins)],
         F.col("hi"),
     )
     ext = ext.withColumn("edges", edges)

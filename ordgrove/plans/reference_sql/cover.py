@@ -25,7 +25,7 @@ EXPORT_COVER_JSON_SQL = "SELECT * FROM cover_plots"
 
 
 def _bin(c: str) -> str:
-    terms = [f"CAST(CAST({c} AS DOUBLE) >= lo_{c} + ({i} * (hi_{c} - lo_{c})) / 9 AS INT)" for i in range(9)]
+    terms = [f"CAST(CAST({c} AS DOUBLE) >= lo_{c} + {i} * ((hi_{c} - lo_{c}) / 9) AS INT)" for i in range(9)]
     terms.append(f"CAST(CAST({c} AS DOUBLE) >= hi_{c} AS INT)")
     return f"CAST(CASE WHEN {c} IS NULL THEN NULL ELSE ({' + '.join(terms)}) END AS VARCHAR)"
 

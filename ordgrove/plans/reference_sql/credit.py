@@ -7,7 +7,7 @@ _FEATURES = [f"a{i}" for i in range(1, 16)]
 
 def _bin(col: str) -> str:
     lo, hi = f"lo_{col}", f"hi_{col}"
-    terms = [f"(CAST({col} AS DOUBLE) >= {lo} + ({i} * ({hi} - {lo})) / 9)::INT" for i in range(_N_EDGES - 1)]
+    terms = [f"(CAST({col} AS DOUBLE) >= {lo} + {i} * (({hi} - {lo}) / 9))::INT" for i in range(_N_EDGES - 1)]
     terms.append(f"(CAST({col} AS DOUBLE) >= {hi})::INT")
     return f"CASE WHEN {col} IS NULL THEN NULL ELSE CAST(({' + '.join(terms)}) AS VARCHAR) END"
 

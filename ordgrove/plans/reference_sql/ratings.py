@@ -167,7 +167,7 @@ FROM j
 CLASS_HISTOGRAM_SQL = f"""
 WITH {VALID}, j AS (SELECT l.level, a.popularity AS x FROM lv l JOIN artists a USING (artist_id)),
 e AS (SELECT level, min(x) AS lo, max(x) AS hi FROM j GROUP BY level),
-ed AS (SELECT level, list_transform(range(0, 10), lambda i: lo + (i * (hi - lo)) / 10.0) || [hi] AS edges FROM e),
+ed AS (SELECT level, list_transform(range(0, 10), lambda i: lo + i * ((hi - lo) / 10.0)) || [hi] AS edges FROM e),
 b AS (SELECT j.level, least(10, len(list_filter(ed.edges, lambda t: j.x >= t))) AS bin FROM j JOIN ed USING (level)),
 c AS (SELECT level, bin, count(*) AS n FROM b GROUP BY ALL),
 grid AS (SELECT level, edges, unnest(range(1, 11)) AS bin FROM ed)
