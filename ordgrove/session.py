@@ -50,14 +50,34 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(output_dir(spark), name, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, tag: str = "step") -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    One job computes and writes the rows (``Dataset.checkpoint`` would compute
+    them twice); the returned DataFrame starts a new, one-step plan.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "steps", f"{tag}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its plan.
+    """Materialise ``df`` in the shared folder and cut its plan.
 
     Used once per level or round of an iterative job so that plans stay small
     and a lost executor only recomputes the current step.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)[0]
+
+
+def remove_steps(spark: SparkSession, paths: list[str]) -> None:
+    """Delete step folders this run wrote with ``materialize``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        hp.getFileSystem(conf).delete(hp, True)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
