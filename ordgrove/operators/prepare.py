@@ -119,3 +119,26 @@ def cover_compact(plots: DataFrame) -> DataFrame:
         indicator_code(family_columns(SOIL_FAMILY)).alias("soil_type"),
         "cover_type",
     )
+
+
+# ---------------------------------------------------------------- generic
+
+def select_features(df: DataFrame, label: str, cols: list[str], keep: list[str] | None = None) -> DataFrame:
+    """The chosen features with the label last (and any ``keep`` columns first)."""
+    if label in cols:
+        raise ValueError("the label cannot be a feature")
+    return df.select(*(keep or []), *cols, label)
+
+
+def rebase_codes(df: DataFrame, cols: list[str], offset: int = 1) -> DataFrame:
+    """Shift integer codes, e.g. one-based labels and ids to zero-based."""
+    return df.withColumns({c: F.col(c) - F.lit(offset) for c in cols})
+
+
+def assemble_vectors(df: DataFrame, cols: list[str], label: str, out: str = "features") -> DataFrame:
+    """Numeric feature vector and a zero-based double label for Spark ML."""
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    vec = VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
+    indexer = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc")
+    return indexer.fit(vec).transform(vec)
