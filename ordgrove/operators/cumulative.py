@@ -13,7 +13,7 @@ Scale.  The input is first reduced to counts per distinct (level, features),
 whose size is bounded by the distinct feature values rather than the rows.
 Each Newton iteration is then one aggregate that returns the log-likelihood,
 gradient and Hessian of every model being fitted - several models (links,
-priors, cross-validation folds) share the same pass - and the driver solves a
+priors, cross-validation folds) share the same pass - and the Spark driver solves a
 system as wide as the parameter list.
 """
 

@@ -142,3 +142,8 @@ def assemble_vectors(df: DataFrame, cols: list[str], label: str, out: str = "fea
     vec = VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
     indexer = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc")
     return indexer.fit(vec).transform(vec)
+
+
+def filter_branch(df: DataFrame, feature: str, value) -> DataFrame:
+    """Rows whose feature equals ``value``; a null value selects the null branch."""
+    return df.where(F.col(feature).eqNullSafe(F.lit(value)))
