@@ -15,9 +15,10 @@ _fallback_dirs: dict[int, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """The folder that iterative jobs write checkpoints and side tables to.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (local runs and tests) is a private
-    temporary folder created and registered as the checkpoint folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
+    a cluster session without one is refused, since a machine-local folder
+    would not survive the loss of that machine.  Only a local-mode session
+    that names none (local runs and tests) gets a private temporary folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -25,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     key = id(sc)
     if key not in _fallback_dirs:
         current = sc.getCheckpointDir()
