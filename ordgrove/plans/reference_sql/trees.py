@@ -64,3 +64,9 @@ SELECT tree_id, node_id, depth, prediction,
                           CASE WHEN f0 IS NOT NULL THEN f0 || ' = ' || coalesce(b0, '?') END) AS rule
 FROM p3
 """
+
+FOREST_SPLIT_USAGE_SQL = """
+SELECT split_feature AS feature, depth, count(*) AS n_nodes, count(DISTINCT tree_id) AS n_trees,
+       count(DISTINCT tree_id) / (SELECT count(DISTINCT tree_id) FROM forest_nodes) AS share_of_trees
+FROM forest_nodes WHERE split_feature IS NOT NULL GROUP BY ALL
+"""
