@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from ordgrove.streaming.source import batch_folder, rating_stream, read_batches, run_to_end
 
 ALLOWANCE = "INTERVAL 10 DAYS"
+
+
+def utc_floor(ts, seconds: int):
+    """Truncate a timestamp to a multiple of ``seconds`` since the epoch (UTC, any session zone)."""
+    secs = F.unix_micros(ts) / F.lit(1_000_000)
+    return F.timestamp_seconds(F.floor(secs / F.lit(seconds)) * F.lit(seconds))
 RESEND_WATERMARK = "1 hour"
 
 
@@ -43,7 +49,7 @@ def hourly_batch(out_dir: str):
         valid = df.dropDuplicates(["rating_id"]).where(F.col("rating").between(0, 100))
         maxes = read_batches(spark, os.path.join(out_dir, "max"), before=batch_id)
         carried = maxes.agg(F.max("max_rated").alias("m")).collect()[0]["m"] if maxes is not None else None
-        valid = valid.withColumn("_minute", F.date_trunc("minute", "received_at"))
+        valid = valid.withColumn("_minute", utc_floor(F.col("received_at"), 60))
         ordered = latest_before(valid, ["received_at", "rating_id"], "rated_at", "_minute")
         if carried is not None:
             ordered = ordered.withColumn("_before", F.greatest(F.col("_before"), F.lit(carried)))
@@ -51,7 +57,7 @@ def hourly_batch(out_dir: str):
         flagged = ordered.withColumn("_late", late).cache()
         kept = flagged.where(~F.col("_late"))
         (
-            kept.groupBy("artist_id", F.date_trunc("hour", "rated_at").alias("hour"))
+            kept.groupBy("artist_id", utc_floor(F.col("rated_at"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("double").alias("total"))
             .write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "partials"), batch_id))
         )
