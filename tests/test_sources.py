@@ -62,3 +62,15 @@ def test_rebase_and_metrics(spark):
     assert acc["accuracy"] == 1 / 3
     assert abs(evaluate.holdout_error(df, "level").collect()[0]["error"] - 2 / 3) < 1e-12
     assert evaluate.rmse(df.where(F.col("prediction").isNotNull())).collect()[0]["rmse"] == (0.5) ** 0.5
+
+
+def test_validation_fails_over_threshold(spark, sf_small):
+    import pytest
+
+    from ordgrove.plans import ratings
+
+    counts = {r["check"]: r["n"] for r in ratings.validate_ratings(spark, sf_small).collect()}
+    assert set(counts) == set(ratings.VALIDATION_CHECKS)
+    assert ratings.validate_ratings(spark, sf_small, {"null_rating": counts["null_rating"]}).count() == 8
+    with pytest.raises(ValueError):
+        ratings.validate_ratings(spark, sf_small, {"null_rating": counts["null_rating"] - 1})
