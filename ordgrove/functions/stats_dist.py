@@ -1,9 +1,7 @@
 """Tail probabilities of Student's t and Fisher's F for significance tests.
 
-Both reduce to the regularised incomplete beta function I_x(a, b), evaluated
-with its continued fraction by the modified Lentz method (as described in
-Press et al., *Numerical Recipes*, section 6.4).  These are scalar helpers for
-values computed by one Spark aggregate.
+Both reduce to the regularised incomplete beta function I_x(a, b).  These are
+scalar helpers for values computed by one Spark aggregate.
 """
 
 from __future__ import annotations
@@ -11,42 +9,27 @@ from __future__ import annotations
 import math
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
+    """Regularised incomplete beta function I_x(a, b).
+
+    Integrating the density by parts again and again leaves a sum of positive
+    terms, each (a + b + n) x / (a + 1 + n) times the one before.  Beyond the
+    mean the sum is taken from the other end, I_x(a, b) = 1 - I_{1-x}(b, a).
+    """
     if x <= 0.0:
         return 0.0
     if x >= 1.0:
         return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+    if x * (a + b) > a + 1.0:
+        return 1.0 - betainc(b, a, 1.0 - x)
+    term = total = 1.0
+    n = 0
+    while term > 1e-17 * total:
+        term *= (a + b + n) * x / (a + 1.0 + n)
+        total += term
+        n += 1
+    log_first = math.lgamma(a + b) - math.lgamma(a + 1.0) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return total * math.exp(log_first)
 
 
 def t_two_sided(t: float, dof: float) -> float:

@@ -302,9 +302,8 @@ def fit_models(
         for key in list(active):
             if key in fits:
                 del active[key]
-    for key, s in active.items():
-        _, pg, _ = _penalty(s, theta[key], nf)
-        fits[key] = Fit(s, names[key], theta[key], current[key]["ll"], current[key]["grad"] + pg, it, False)
+    if active:
+        raise RuntimeError(f"no convergence within {max_iter} steps: {sorted(map(str, active))}")
     return fits
 
 

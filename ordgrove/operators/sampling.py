@@ -9,6 +9,7 @@ and the bucket sizes are accumulated, so no window ever holds all rows.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def exact_split(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     """(key, part): exactly floor(fraction * n) random keys are 'train'."""
     ids = df.select(key).distinct()
     n = ids.count()
-    k = math.floor(fraction * n)
+    k = math.floor(Decimal(str(fraction)) * n)  # exact: 0.7 * 90 is 63, not 62.99...
     ranked = dense_rank_by_uniform(ids, uniform(seed, "exact-split", key), key, n)
     return ranked.select(
         key, F.when(F.col("idx") < F.lit(k), F.lit("train")).otherwise(F.lit("test")).alias("part")

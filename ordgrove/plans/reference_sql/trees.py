@@ -20,7 +20,7 @@ apps AS (SELECT app_id, label, a1, CAST(a2 AS VARCHAR) AS a2, CAST(a3 AS VARCHAR
 
 _ROUTE = f"""
 {APPS},
-roots AS (SELECT tree_id, node_id FROM forest_nodes WHERE parent_id IS NULL),
+roots AS (SELECT tree_id, node_id FROM forest_nodes WHERE depth = 0),
 l0 AS (SELECT a.*, r.tree_id, r.node_id AS n0 FROM apps a, roots r),
 s0 AS (SELECT l.*, f.split_feature AS f0, f.prediction AS p0 FROM l0 l JOIN forest_nodes f ON f.tree_id = l.tree_id AND f.node_id = l.n0),
 l1 AS (SELECT s.*, c.node_id AS n1 FROM s0 s LEFT JOIN forest_nodes c
@@ -52,17 +52,9 @@ FROM v
 """
 
 EXPORT_TREE_RULES_SQL = """
-WITH n AS (SELECT * FROM forest_nodes),
-leaves AS (SELECT * FROM n WHERE split_feature IS NULL),
-p1 AS (SELECT l.tree_id, l.node_id, l.depth, l.prediction, l.branch_value AS b0, q.split_feature AS f0, q.branch_value AS b1, q.parent_id AS up1
-       FROM leaves l LEFT JOIN n q ON q.tree_id = l.tree_id AND q.node_id = l.parent_id),
-p2 AS (SELECT p.*, q.split_feature AS f1, q.branch_value AS b2, q.parent_id AS up2 FROM p1 p LEFT JOIN n q ON q.tree_id = p.tree_id AND q.node_id = p.up1),
-p3 AS (SELECT p.*, q.split_feature AS f2 FROM p2 p LEFT JOIN n q ON q.tree_id = p.tree_id AND q.node_id = p.up2)
 SELECT tree_id, node_id, depth, prediction,
-       concat_ws(' AND ', CASE WHEN f2 IS NOT NULL THEN f2 || ' = ' || coalesce(b2, '?') END,
-                          CASE WHEN f1 IS NOT NULL THEN f1 || ' = ' || coalesce(b1, '?') END,
-                          CASE WHEN f0 IS NOT NULL THEN f0 || ' = ' || coalesce(b0, '?') END) AS rule
-FROM p3
+       array_to_string(list_transform(string_split(node_id, '/')[2:], lambda step: regexp_replace(step, '=', ' = ')), ' AND ') AS rule
+FROM forest_nodes WHERE split_feature IS NULL
 """
 
 FOREST_SPLIT_USAGE_SQL = """

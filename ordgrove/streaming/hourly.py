@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordgrove.streaming.source import batch_folder, rating_stream, read_batches, run_to_end
+from ordgrove.streaming.source import batch_folder, first_arrivals, rating_stream, read_batches, run_to_end
 
 ALLOWANCE = "INTERVAL 10 DAYS"
 
@@ -25,7 +25,7 @@ def utc_floor(ts, seconds: int):
     """Truncate a timestamp to a multiple of ``seconds`` since the epoch (UTC, any session zone)."""
     secs = F.unix_micros(ts) / F.lit(1_000_000)
     return F.timestamp_seconds(F.floor(secs / F.lit(seconds)) * F.lit(seconds))
-RESEND_WATERMARK = "1 hour"
+
 
 
 def latest_before(df: DataFrame, order: list[str], value: str, bucket: str) -> DataFrame:
@@ -46,7 +46,7 @@ def latest_before(df: DataFrame, order: list[str], value: str, bucket: str) -> D
 def hourly_batch(out_dir: str):
     def process(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        valid = df.dropDuplicates(["rating_id"]).where(F.col("rating").between(0, 100))
+        valid = first_arrivals(df, os.path.join(out_dir, "seen"), batch_id).where(F.col("rating").between(0, 100))
         maxes = read_batches(spark, os.path.join(out_dir, "max"), before=batch_id)
         carried = maxes.agg(F.max("max_rated").alias("m")).collect()[0]["m"] if maxes is not None else None
         valid = valid.withColumn("_minute", utc_floor(F.col("received_at"), 60))
@@ -92,9 +92,7 @@ def _emit_complete_hours(spark: SparkSession, out_dir: str, batch_id: int) -> No
 
 def run_artist_hourly(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     stream = rating_stream(spark, source, max_files_per_trigger)
-    # a resent message repeats its whole row, arrival time included
-    deduped = stream.withWatermark("received_at", RESEND_WATERMARK).dropDuplicates(["rating_id", "received_at"])
-    writer = deduped.writeStream.foreachBatch(hourly_batch(out_dir))
+    writer = stream.writeStream.foreachBatch(hourly_batch(out_dir))
     run_to_end(writer, os.path.join(out_dir, "_checkpoint"))
 
 

@@ -3,7 +3,8 @@
 The model is a fixed table, split once into usable user and artist
 parameters and joined to each micro-batch (a stream-static join).  The level
 scale is the fixed 0-100 mapping, since a stream cannot learn its minimum.
-The file sink and the checkpoint make the appended predictions exactly-once.
+Each batch overwrites its own folder when it is repeated, so every prediction is
+written exactly once.
 """
 
 from __future__ import annotations
@@ -14,20 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordgrove.operators import ordinal, prepare
-from ordgrove.streaming.source import rating_stream, run_to_end
+from ordgrove.streaming.source import batch_folder, first_arrivals, rating_stream, run_to_end
 
 N_LEVELS = 6
-RESEND_WATERMARK = "1 hour"
 
 
-def scored_stream(stream: DataFrame, model: DataFrame) -> DataFrame:
+def scored(messages: DataFrame, model: DataFrame) -> DataFrame:
+    """Level, latent score and predicted level of every valid message."""
     users, artists, glob = ordinal.usable_params(model)
-    valid = (
-        stream.withWatermark("received_at", RESEND_WATERMARK)
-        .dropDuplicates(["rating_id", "received_at"])
-        .where(F.col("rating").between(0, 100))
-        .withColumn("level", prepare.fixed_level(F.col("rating")))
-    )
+    valid = messages.where(F.col("rating").between(0, 100)).withColumn("level", prepare.fixed_level(F.col("rating")))
     with_p = ordinal.with_params(valid, users, artists, glob).withColumn("chi", ordinal.chi())
     return with_p.select(
         "rating_id",
@@ -38,10 +34,13 @@ def scored_stream(stream: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def run_stream_scoring(spark: SparkSession, source: str, model: DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    scored = scored_stream(rating_stream(spark, source, max_files_per_trigger), model)
-    writer = scored.writeStream.format("parquet").option("path", os.path.join(out_dir, "predictions")).outputMode("append")
+    def process(df: DataFrame, batch_id: int) -> None:
+        messages = first_arrivals(df, os.path.join(out_dir, "seen"), batch_id)
+        scored(messages, model).write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "predictions"), batch_id))
+
+    writer = rating_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
     run_to_end(writer, os.path.join(out_dir, "_checkpoint"))
 
 
 def predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "predictions"))
+    return spark.read.parquet(os.path.join(out_dir, "predictions")).drop("batch_id")

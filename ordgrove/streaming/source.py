@@ -53,6 +53,24 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     return df
 
 
+def first_arrivals(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The messages of a batch that did not arrive before, each once, however late they come.
+
+    A resent message repeats its whole row, so it has the arrival day of the first
+    one.  Ids are stored by that day under ``root`` and a batch reads only the days
+    that it touches.
+    """
+    spark = df.sparkSession
+    day = F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")
+    fresh = df.dropDuplicates(["rating_id"]).withColumn("_day", day)
+    earlier = read_batches(spark, root, before=batch_id)
+    if earlier is not None:
+        days = [r[0] for r in fresh.select("_day").distinct().collect()]
+        fresh = fresh.join(earlier.where(F.col("_day").isin(days)).select("rating_id"), "rating_id", "left_anti")
+    fresh.select("rating_id", "_day").write.mode("overwrite").partitionBy("_day").parquet(batch_folder(root, batch_id))
+    return fresh.drop("_day")
+
+
 def run_to_end(writer, checkpoint: str):
     """Start a stream that processes everything available, then stops."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
