@@ -158,7 +158,7 @@ def write_archives(
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Read every record of the archives listed in ``archives(path)``, one task per share of the files."""
+    """Read every record of the archives listed in ``archives(path)``, one task per archive."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -177,4 +177,4 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(run, RECORD_SCHEMA)
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, RECORD_SCHEMA)
