@@ -11,8 +11,9 @@ Candidates are never expanded to all pairs of a group.  Equal sets form one
 class that a single text represents.  In each bucket one pivot meets the other
 texts, and only buckets whose texts are still in different groups afterwards go
 on, with eight times as many pivots each time until every pair that can still
-matter has met.  Elements that no other candidate has bound what a text can share,
-which rules out most of those pairs without comparing anything.
+matter has met.  Two exact bounds rule out most of those pairs before they become
+rows: elements that no other candidate has limit what a text can share, and the
+bits in which the parity maps of two sets differ are elements that only one has.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ SCALE = 1.001
 #: Rate of the exponential hashes; keeps registers of one-element sets above zero.
 RATE = 20.0
 TOP = (1 << 16) - 1
+#: 64-bit words of a parity map.
+PARITY_WORDS = 16
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -104,31 +107,46 @@ def sketch_texts(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, n bigint, set_id binary, registers binary")
 
 
+def parity_map(elements: np.ndarray) -> np.ndarray:
+    """One bit per residue of the hashes: whether an odd number of elements has it."""
+    residues = (elements % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(residues, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+
 def shingle_table(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of ``docs(id, text)``: ``id`` and the full set as an array of hashes."""
+    """Per row of ``docs(id, text)``: ``id``, the full set as an array of hashes and its ``parity`` map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [elements.view(np.int64) for elements in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "elements"])
+            sets = list(shingle_sets(batch.column(1), words))
+            columns = [[s.view(np.int64) for s in sets], [parity_map(s) for s in sets]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["id", "elements", "parity"]
+            )
 
-    return docs.mapInArrow(run, "id bigint, elements array<bigint>")
+    return docs.mapInArrow(run, "id bigint, elements array<bigint>, parity array<bigint>")
 
 
 def _similar_enough(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
+def _most_common(n_a: Column, n_b: Column, parity_a: Column, parity_b: Column) -> Column:
+    """Upper bound of how many elements two sets have in common, from their sizes and parity maps."""
+    differing = sum((F.bit_count(parity_a[i].bitwiseXOR(parity_b[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (n_a + n_b - differing) / 2
+
+
 def _shared_elements(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """Per text of ``ids``: set size ``n`` and ``shared``, how many elements other texts of ``ids`` may have too.
+    """Per text of ``ids``: set size ``n``, ``parity`` map and ``shared``, how many elements other texts of ``ids`` may have too.
 
     Elements are counted by 32 bits of their hash: a collision can only raise ``shared``.
     """
     chosen = sets.join(ids.distinct(), "id", "left_semi")
     elements = chosen.select("id", F.explode("elements").alias("e")).select("id", F.shiftright("e", 32).cast("int").alias("e"))
     own = elements.groupBy("e").agg(F.min("id").alias("id"), F.count("*").alias("c")).where("c = 1").groupBy("id").agg(F.count("*").alias("own"))
-    sizes = chosen.select("id", F.size("elements").cast("bigint").alias("n"))
-    return sizes.join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+    sizes = chosen.select("id", "parity", F.size("elements").cast("bigint").alias("n"))
+    return sizes.join(own, "id", "left").select("id", "n", "parity", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, slack: float) -> DataFrame:
@@ -204,9 +222,15 @@ def near_duplicates(
         tried *= 8
         ranked = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("x")))
         pivots = ranked.where(F.col("rank") <= tried).select(
-            "bucket", F.col("x").alias("pivot"), F.col("component").alias("c"), F.col("n").alias("n_p"), F.col("shared").alias("shared_p")
+            "bucket",
+            F.col("x").alias("pivot"),
+            F.col("component").alias("c"),
+            F.col("n").alias("n_p"),
+            F.col("shared").alias("shared_p"),
+            F.col("parity").alias("parity_p"),
         )
-        can_link = _similar_enough(F.least("shared", "shared_p"), F.col("n"), F.col("n_p"), percent)
+        common = F.least("shared", "shared_p", _most_common(F.col("n"), F.col("n_p"), F.col("parity"), F.col("parity_p")))
+        can_link = _similar_enough(common, F.col("n"), F.col("n_p"), percent)
         pairs = (
             grouped.alias("g")
             .join(pivots.alias("p"), (F.col("g.bucket") == F.col("p.bucket")) & (F.col("c") != F.col("component")) & can_link)
