@@ -30,8 +30,11 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per rating_id with a rating that is not null and within 0-100."""
-    return one_per_key(ratings, "rating_id").where(F.col("rating").between(0, 100))
+    """One row per rating_id with a rating that is not null and within 0-100.
+
+    Ratings are filtered first, so that the scan can skip invalid ones.
+    """
+    return one_per_key(ratings.where(F.col("rating").between(0, 100)), "rating_id")
 
 
 def raw_level(rating: Column) -> Column:
@@ -39,14 +42,26 @@ def raw_level(rating: Column) -> Column:
     return F.bround((rating.cast("double") - F.lit(1.0)) / F.lit(20.0), 0).cast("int")
 
 
-def with_levels(valid: DataFrame) -> DataFrame:
+def rating_levels(ratings: DataFrame) -> DataFrame:
+    """Valid ratings with ``level``, ``n_levels`` and ``has_review`` (1 when a review is present).
+
+    ``has_review`` is found before copies are removed, so no review text is shuffled for it.
+    """
+    valid = ratings.where(F.col("rating").between(0, 100))
+    reviewed = valid.withColumn("has_review", F.when(F.col("review").isNotNull(), 1).otherwise(0))
+    return with_levels(one_per_key(reviewed, "rating_id"), valid)
+
+
+def with_levels(valid: DataFrame, scale_of: DataFrame | None = None) -> DataFrame:
     """Add ``level`` (consecutive from 1) and ``n_levels`` (R) to valid ratings.
 
     The shift and R come from one global aggregate of a single row, joined
-    back as a broadcast scalar.
+    back as a broadcast scalar.  ``scale_of`` may give the same ratings with
+    copies still in them, which spares removing the copies twice.
     """
     raw = valid.withColumn("_raw", raw_level(F.col("rating")))
-    extent = raw.agg(F.min("_raw").alias("_lo"), F.max("_raw").alias("_hi"))
+    least_and_most = (F.min(raw_level(F.col("rating"))).alias("_lo"), F.max(raw_level(F.col("rating"))).alias("_hi"))
+    extent = (valid if scale_of is None else scale_of).agg(*least_and_most)
     out = raw.crossJoin(F.broadcast(extent))
     return out.withColumns(
         {
@@ -62,11 +77,8 @@ def fixed_level(rating: Column) -> Column:
 
 
 def with_artist_features(levels: DataFrame, artists: DataFrame) -> DataFrame:
-    """Join artist popularity and add has_review (1 when a review is present)."""
-    pop = artists.select("artist_id", "popularity")
-    return levels.join(pop, "artist_id", "inner").withColumn(
-        "has_review", F.when(F.col("review").isNotNull(), 1).otherwise(0)
-    )
+    """Join artist popularity to the rows of ``rating_levels``."""
+    return levels.join(artists.select("artist_id", "popularity"), "artist_id", "inner")
 
 
 # ---------------------------------------------------------------- credit

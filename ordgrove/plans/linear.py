@@ -27,7 +27,7 @@ SEED = 42
 
 
 def _levels_with_features(spark: SparkSession, folder: str) -> DataFrame:
-    levels = prepare.with_levels(prepare.valid_ratings(read_table(spark, folder, "song_ratings")))
+    levels = prepare.rating_levels(read_table(spark, folder, "song_ratings"))
     return prepare.with_artist_features(levels, read_table(spark, folder, "artists"))
 
 
@@ -121,6 +121,8 @@ def multinomial_baseline(spark: SparkSession, folder: str) -> DataFrame:
         family="multinomial", regParam=0.0, maxIter=1000, tol=1e-12, weightCol="n", standardization=False
     )
     model = lr.fit(data)
+    if model.summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError(f"the fit did not converge within {lr.getMaxIter()} iterations")
     coef = model.coefficientMatrix.toArray()
     icpt = model.interceptVector.toArray()
     labels = int(coef.shape[0])

@@ -23,7 +23,7 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _levels(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.with_levels(prepare.valid_ratings(_ratings(spark, folder)))
+    return prepare.rating_levels(_ratings(spark, folder))
 
 
 def table_extents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ordgrove.sources.tables import read_table
 
 
 def _levels(spark, folder):
-    return prepare.with_levels(prepare.valid_ratings(read_table(spark, folder, "song_ratings")))
+    return prepare.rating_levels(read_table(spark, folder, "song_ratings"))
 
 
 def _loglik(levels, params, link="norm"):

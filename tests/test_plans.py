@@ -13,8 +13,12 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def pushed_filters(scan: str) -> str:
+    return scan.split("PushedFilters: [")[1].split("]")[0]
+
+
 def test_scoring_stays_in_the_jvm_and_prunes_columns(spark, sf_small):
-    levels = prepare.with_levels(prepare.valid_ratings(read_table(spark, sf_small, "song_ratings")))
+    levels = prepare.rating_levels(read_table(spark, sf_small, "song_ratings"))
     scored = ordinal.with_log_probability(ordinal.scored(levels, read_table(spark, sf_small, "rating_model")), "norm")
     out = scored.select("rating_id", "chi", "log_p")
     plan = plan_of(out)
@@ -45,5 +49,14 @@ def test_shard_updates_are_the_only_python_step(spark, sf_small):
 def test_rating_profiles_filter_at_the_scan(spark, sf_small):
     plan = plan_of(ratings.user_activity(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "PushedFilters" in scan and "rating" in scan.split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(rating,0)" in pushed_filters(scan)
     assert "review" not in scan
+
+
+def test_no_review_text_is_shuffled_for_review_flags(spark, sf_small):
+    levels = prepare.rating_levels(read_table(spark, sf_small, "song_ratings"))
+    plan = plan_of(levels.select("rating_id", "level", "has_review"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert all("GreaterThanOrEqual(rating,0)" in pushed_filters(scan) for scan in scans)
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("first(review#" in line for line in aggregates)
