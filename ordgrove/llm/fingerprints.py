@@ -78,9 +78,15 @@ def fingerprint(docs: DataFrame, text_cols: list[str], id_col: str = "doc_id", s
     found = ranked.groupBy("id", "lane").agg(
         *[F.min(F.when(F.col(f"in{i}") & F.col("word").isNotNull(), F.col(f"r{j}"))).alias(f"s{i}_{j}") for i in texts_of for j in range(LANES)]
     )
-    digits = lambda i, j: F.lpad(F.hex(F.col(f"s{i}_{j}").bitwiseAND(0xFFFF)), 4, "0")
+
+    def digits(i, j):
+        return F.lpad(F.hex(F.col(f"s{i}_{j}").bitwiseAND(0xFFFF)), 4, "0")
+
     parts = found.select("id", "lane", *[F.concat(*[digits(i, j) for j in range(LANES)]).alias(f"p{i}") for i in texts_of])
-    whole = lambda i: F.concat(*[F.max(F.when(F.col("lane") == k * LANES, F.col(f"p{i}"))) for k in range(samples // LANES)])
+
+    def whole(i):
+        return F.concat(*[F.max(F.when(F.col("lane") == k * LANES, F.col(f"p{i}"))) for k in range(samples // LANES)])
+
     return parts.groupBy(F.col("id").alias(id_col)).agg(
         *[F.coalesce(whole(i), F.lit("")).alias(f"{c}_fingerprint") for i, c in enumerate(text_cols)]
     )

@@ -76,7 +76,10 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
         return -np.log1p(-np.clip(x, 0, 1) * (SCALE - 1) / SCALE) / np.log(SCALE)
 
     p, q = exceeds(u - v * grid), exceeds(v - u * grid)
-    log = lambda x: np.log(np.maximum(x, 1e-12))
+
+    def log(x):
+        return np.log(np.maximum(x, 1e-12))
+
     likelihood = larger * log(p) + smaller * log(q) + equal * log(1 - p - q)
     return np.take_along_axis(grid, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0]
 
@@ -84,7 +87,10 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
 @F.pandas_udf(DoubleType())
 def estimated_similarity(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
     """Column form of ``likely_similarity`` for signatures stored as binary."""
-    table = lambda s: np.frombuffer(b"".join(s), dtype=">u2").reshape(-1, REGISTERS)
+
+    def table(s):
+        return np.frombuffer(b"".join(s), dtype=">u2").reshape(-1, REGISTERS)
+
     return pd.Series(likely_similarity(table(a), table(b), n_a.to_numpy(float), n_b.to_numpy(float)))
 
 
@@ -151,7 +157,10 @@ def _shared_elements(sets: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, slack: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("registers").alias(f"r_{c}"))
+
+    def side(c):
+        return classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("registers").alias(f"r_{c}"))
+
     likely = (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")

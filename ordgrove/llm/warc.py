@@ -94,7 +94,10 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
         revisit = fields["warc-type"] == "revisit"
         if not revisit and digest != sha1_base32(payload):
             raise ValueError(f"record {fields['warc-record-id']} has another payload than its digest says")
-        name = lambda key: fields[key].removeprefix("<urn:page:").removesuffix(">") if key in fields else None
+
+        def name(key):
+            return fields[key].removeprefix("<urn:page:").removesuffix(">") if key in fields else None
+
         yield {
             "record_id": name("warc-record-id"),
             "record_type": fields["warc-type"],

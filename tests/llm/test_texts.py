@@ -26,7 +26,10 @@ ODD = ["", None, " \n\t ", "one", "One", "two words", "é ü é", "x" * 40_000,
 def made_up_texts(seed=3):
     """Copies, near copies and unrelated texts of made-up words, and the odd ones."""
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choice("abcdeéo") for _ in range(rng.randint(1, 7)))
+
+    def word():
+        return "".join(rng.choice("abcdeéo") for _ in range(rng.randint(1, 7)))
+
     texts = list(ODD)
     for _ in range(12):
         base = [word() for _ in range(rng.randint(3, 120))]
@@ -103,7 +106,9 @@ def test_repeated_rows_and_missing_ids(spark):
 
 
 def test_fingerprints_estimate_weighted_similarity(spark, docs, texts):
-    bag = lambda t: collections.Counter(w for w in re.split(SPACE, t or "") if w)
+    def bag(t):
+        return collections.Counter(w for w in re.split(SPACE, t or "") if w)
+
     prints = {r.doc_id: r.text_fingerprint for r in fingerprint(docs, ["text"]).collect()}
     assert len(prints) == len(texts)
     pairs, truth = [], []
@@ -122,7 +127,10 @@ def test_fingerprints_estimate_weighted_similarity(spark, docs, texts):
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     signs = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnßé"}
-    text = lambda s: " ".join("".join(rng.choice(s) for _ in range(5)) for _ in range(30))
+
+    def text(s):
+        return " ".join("".join(rng.choice(s) for _ in range(5)) for _ in range(30))
+
     rows = [(i, lang, text(s)) for i, (lang, s) in enumerate(list(signs.items()) * 40)] + [(900, None, "abc"), (901, "aa", None)]
     docs = spark.createDataFrame(rows, "id int, lang string, text string")
     found = identify_language(docs.where("id >= 60"), learn_profiles(docs.where("id < 60 OR id = 901"))).collect()
@@ -132,9 +140,16 @@ def test_language_of_held_out_texts(spark):
 
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8)))
-    good = lambda: " ".join(word() for _ in range(rng.randint(20, 90))) + "."
-    bad = lambda: " ".join(word() + "***" for _ in range(rng.randint(20, 90)))
+
+    def word():
+        return "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8)))
+
+    def good():
+        return " ".join(word() for _ in range(rng.randint(20, 90))) + "."
+
+    def bad():
+        return " ".join(word() + "***" for _ in range(rng.randint(20, 90)))
+
     rows = [(i, int(i % 4 > 0), good() if i % 4 else bad()) for i in range(400)] + [(999, None, None)]
     table = statistics_table(spark.createDataFrame(rows, "id int, y int, text string"))
     model = fit_quality(table.where("id < 200 OR id = 999"), "y")
