@@ -8,6 +8,8 @@ For a row with features x and level r in 1..R::
 with cut points either fixed at beta_r = r + 0.5 or free (then strictly
 increasing).  The weights maximise sum ln P(r) - (lambda / 2) * sum of the
 squared penalised weights (a Gaussian prior; lambda = 0 is maximum likelihood).
+A Laplace prior takes lambda * sum of the absolute weights off instead, which
+makes weights that earn less than that exactly 0.
 
 Scale.  The input is first reduced to counts per distinct (level, features),
 whose size is bounded by the distinct feature values rather than the rows.
@@ -23,6 +25,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ class ModelSpec:
     key: str
     link: str = "log"
     ridge: float = 0.0
+    lasso: float = 0.0
     free_cuts: bool = False
     intercept: bool = True
     exclude_fold: int | None = None  # rows of this fold are held out
@@ -85,9 +89,14 @@ def _sums(
     specs: list[ModelSpec],
     thetas: dict[str, np.ndarray],
     only_fold: bool = False,
+    n_categories: int = 0,
 ) -> dict[str, dict]:
     """One pass: log-likelihood, gradient and Hessian entries per model.
 
+    With ``n_categories`` the rows carry a ``category`` 1..n (0 for none), and
+    every category has a weight after those of the features.  Two categories
+    never meet in a row, so sums per category give all their Hessian entries.
+
     With ``only_fold`` each model sees just its ``exclude_fold`` rows (its
     held-out part) instead of all other rows.
     """
@@ -96,9 +105,13 @@ def _sums(
     n_cuts = r - 1
     # per-model parameter arrays and settings as literal maps (bounded by the model count)
     spark = data.sparkSession
-    # parameters enter as data (not literals) so generated code is reused across steps
+    # parameters enter as data (not literals) so generated code is reused across steps, and as
+    # an Arrow table, which the JVM reads itself: a list of rows would start Python workers each step
+    weights = [[float(v) for v in thetas[s.key]] for s in specs]
+    if n_categories:  # category 0 reads a weight of zero, placed before those of the others
+        weights = [w[: len(features) + 1] + [0.0] + w[len(features) + 1 :] for w in weights]
     theta_df = spark.createDataFrame(
-        [(s.key, [float(v) for v in thetas[s.key]]) for s in specs], "model string, _theta array<double>"
+        pa.table({"model": [s.key for s in specs], "_theta": pa.array(weights, pa.list_(pa.float64()))})
     )
     link_map = F.create_map(*[x for s in specs for x in (F.lit(s.key), F.lit(s.link))])
     fold_map = F.create_map(*[x for s in specs for x in (F.lit(s.key), F.lit(-1 if s.exclude_fold is None else s.exclude_fold))])
@@ -115,6 +128,8 @@ def _sums(
     for j, x in enumerate(xs):
         term = F.element_at("_theta", j + 1) * x
         chi = term if chi is None else chi + term
+    if n_categories:
+        chi = chi + F.element_at("_theta", F.col("category") + len(xs) + 1)
     level = F.col("level")
     if proto.free_cuts:
         base = off + nf
@@ -187,6 +202,23 @@ def _sums(
                 is_mid = F.when(level == k + 1, 1.0).otherwise(0.0)
                 aggs.append(F.sum(n * h_ul * is_mid).alias(f"h{n_w + k - 1}_{n_w + k}"))
     result = {}
+    if n_categories:
+        for row in staged.groupBy("model", "category").agg(*aggs).collect():
+            total = result.setdefault(
+                row["model"], {"ll": 0.0, "rows": 0.0, "grad": np.zeros(n_w + n_categories), "hess": np.zeros([n_w + n_categories] * 2)}
+            )
+            total["ll"] += row["ll"]
+            total["rows"] += row["rows"]
+            grad = np.array([row[f"g{j}"] for j in range(n_w)])
+            hess = np.array([[row[f"h{min(j, l)}_{max(j, l)}"] for l in range(n_w)] for j in range(n_w)])
+            total["grad"][:n_w] += grad
+            total["hess"][:n_w, :n_w] += hess
+            if row["category"]:  # an indicator equals the intercept's 1 on its own rows
+                at = n_w + row["category"] - 1
+                total["grad"][at] = grad[0]
+                total["hess"][at, :n_w] = total["hess"][:n_w, at] = hess[0]
+                total["hess"][at, at] = hess[0, 0]
+        return result
     for row in staged.groupBy("model").agg(*aggs).collect():
         d = row.asDict()
         grad = np.array([d.get(f"g{j}") or 0.0 for j in range(n_params)])
@@ -200,13 +232,44 @@ def _sums(
 
 
 def _penalty(spec: ModelSpec, theta: np.ndarray, nf: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """Value, gradient and Hessian of -(lambda/2) * |feature weights|^2."""
+    """Value of both priors' penalties; gradient and Hessian of the Gaussian one."""
     k = len(theta)
     mask = np.zeros(k)
     off = 1 if spec.intercept else 0
     mask[off:off + nf] = 1.0
     lam = spec.ridge
-    return -0.5 * lam * float(np.sum(mask * theta * theta)), -lam * mask * theta, -lam * np.diag(mask)
+    value = -0.5 * lam * float(np.sum(mask * theta * theta)) - spec.lasso * float(np.sum(mask * np.abs(theta)))
+    return value, -lam * mask * theta, -lam * np.diag(mask)
+
+
+def _sparse_direction(spec: ModelSpec, theta: np.ndarray, grad: np.ndarray, hess: np.ndarray, nf: int) -> np.ndarray:
+    """Step to the maximum of the quadratic model minus ``lasso`` times the absolute feature weights.
+
+    Turns of single coordinates find which weights stay and their signs; the
+    rest of the way is one linear system, taken as soon as its solution is optimal.
+    """
+    off = 1 if spec.intercept else 0
+    curvature = -hess
+    target = grad + curvature @ theta
+    penalty = np.zeros(len(theta))
+    penalty[off : off + nf] = spec.lasso
+    w = theta.copy()
+    for turn in range(1, 10_001):
+        for j in np.flatnonzero(np.diag(curvature) > 0):
+            rest = target[j] - curvature[j] @ w + curvature[j, j] * w[j]
+            w[j] = math.copysign(max(abs(rest) - penalty[j], 0.0), rest) / curvature[j, j]
+        if turn % 10:
+            continue
+        kept = (w != 0) | (penalty == 0)
+        exact = np.zeros(len(w))
+        try:
+            exact[kept] = np.linalg.solve(curvature[np.ix_(kept, kept)], (target - penalty * np.sign(w))[kept])
+        except np.linalg.LinAlgError:
+            continue
+        slope = np.abs(target - curvature @ exact)
+        if np.all((exact * w > 0) | ~kept | (penalty == 0)) and np.all(slope[~kept] <= penalty[~kept]):
+            return exact - theta
+    return w - theta
 
 
 def _ordered(theta: np.ndarray, spec: ModelSpec, nf: int) -> bool:
@@ -238,14 +301,19 @@ def fit_models(
     *,
     max_iter: int = 50,
     tol: float = 1e-9,
+    n_categories: int = 0,
 ) -> dict[str, Fit]:
     """Fit every model in ``specs`` (sharing intercept and cut layout) by Newton steps.
 
     ``data`` holds ``level``, ``n`` (row counts), the feature columns and,
     when specs hold folds out, ``fold``.  Each step is halved until the
     penalised log-likelihood does not fall and free cut points stay ordered.
+    ``n_categories`` adds one weight per value 1..n of a column ``category``; it
+    needs an intercept and fixed cut points.
     """
-    nf = len(features)
+    if n_categories and (specs[0].free_cuts or not specs[0].intercept):
+        raise ValueError("categories need an intercept and fixed cut points")
+    nf = len(features) + n_categories
     level_counts = {r["level"]: r["c"] for r in data.groupBy("level").agg(F.sum("n").alias("c")).collect()}
     if specs[0].free_cuts:
         missing = [k for k in range(1, n_levels + 1) if level_counts.get(k, 0) == 0]
@@ -254,9 +322,10 @@ def fit_models(
     theta = {s.key: initial_theta(s, nf, n_levels, level_counts) for s in specs}
     step = {s.key: 1.0 for s in specs}
     fits: dict[str, Fit] = {}
-    current = _sums(data, features, n_levels, specs, theta)
+    current = _sums(data, features, n_levels, specs, theta, n_categories=n_categories)
     active = {s.key: s for s in specs}
-    names = {s.key: _param_names(s, features, n_levels) for s in specs}
+    categories = [f"category_{k}" for k in range(1, n_categories + 1)]
+    names = {s.key: _param_names(s, [*features, *categories], n_levels) for s in specs}
     it = 0
     while active and it < max_iter:
         it += 1
@@ -267,10 +336,10 @@ def fit_models(
             grad = c["grad"] + pg
             hess = c["hess"] + ph
             try:
-                direction = np.linalg.solve(hess, -grad)
+                direction = _sparse_direction(s, theta[key], grad, hess, nf) if s.lasso else np.linalg.solve(hess, -grad)
             except np.linalg.LinAlgError:
                 direction = grad * 1e-3
-            if grad @ direction < 0:  # not an ascent direction: fall back to the gradient
+            if not s.lasso and grad @ direction < 0:  # not an ascent direction: fall back to the gradient
                 direction = grad / max(1.0, np.abs(grad).max())
             t = 1.0
             cand = theta[key] + t * direction
@@ -280,7 +349,7 @@ def fit_models(
             proposals[key] = (cand, direction, t, c["ll"] + pv, grad)
         for _ in range(40):
             specs_now = [active[k] for k in proposals]
-            trial = _sums(data, features, n_levels, specs_now, {k: v[0] for k, v in proposals.items()})
+            trial = _sums(data, features, n_levels, specs_now, {k: v[0] for k, v in proposals.items()}, n_categories=n_categories)
             retry = {}
             for key, (cand, direction, t, old_obj, grad) in proposals.items():
                 s = active[key]

@@ -241,12 +241,12 @@ def factor_gradients(scored_df: DataFrame, rank: int = RANK, link: str = "norm")
     return grad("user", "user_id", v).unionByName(grad("artist", "artist_id", u)).unionByName(glob)
 
 
-def fit_metrics(scored_df: DataFrame, link: str) -> DataFrame:
-    """One row: n, accuracy, rmse and summed log-likelihood under ``link``."""
+def fit_metrics(scored_df: DataFrame, link: str, by: list[str] | None = None) -> DataFrame:
+    """n, accuracy, rmse and summed log-likelihood under ``link``: one row, or one per value of ``by``."""
     pred = predict_level(F.col("chi"), F.col("n_levels"))
     lp = F.col("_lp")
     d = (pred - F.col("level")).cast("double")
-    return with_log_probability(scored_df, link, "_lp").agg(
+    return with_log_probability(scored_df, link, "_lp").groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((pred == F.col("level")).cast("double")).alias("accuracy"),
         F.sqrt(F.avg(d * d)).alias("rmse"),

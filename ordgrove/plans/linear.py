@@ -63,6 +63,28 @@ def fit_ordinal_map(spark: SparkSession, folder: str, strength: float = 1.0, lin
     return _weights_frame(spark, fit)
 
 
+def fit_ordinal_lasso(spark: SparkSession, folder: str, strengths: tuple[float, ...] = (1.0, 10.0, 100.0)) -> DataFrame:
+    """Which artist features matter: fits under Laplace priors of growing strength.
+
+    Features are popularity, the presence of a review and one indicator per
+    genre.  A weight of exactly 0 means that the prior removed the feature.
+    """
+    levels = prepare.rating_levels(read_table(spark, folder, "song_ratings"))
+    artists = read_table(spark, folder, "artists").select("artist_id", "popularity", "genre")
+    counts = write_table(
+        cumulative.compress(levels.join(artists, "artist_id"), [*FEATURES, "genre"], ["n_levels"]), new_table_path(spark, "lasso_counts")
+    )
+    genres = [r[0] for r in counts.where("genre IS NOT NULL").select("genre").distinct().orderBy("genre").collect()]
+    numbers = spark.createDataFrame([(g, i) for i, g in enumerate(genres, 1)], "genre string, category int")
+    data = counts.join(F.broadcast(numbers), "genre", "left").fillna(0, ["category"]).cache()
+    specs = [cumulative.ModelSpec(str(s), lasso=s) for s in strengths]
+    fits = cumulative.fit_models(data, FEATURES, counts.first()["n_levels"], specs, n_categories=len(genres))
+    data.unpersist()
+    names = ["intercept", *FEATURES, *[f"genre={g}" for g in genres]]
+    rows = [(float(s), name, float(w)) for s in strengths for name, w in zip(names, fits[str(s)].theta)]
+    return spark.createDataFrame(rows, "strength double, name string, weight double")
+
+
 def fit_thresholds(spark: SparkSession, folder: str, link: str = "log") -> DataFrame:
     """Free, ordered cut points learned with the feature weights (no intercept)."""
     comp, r = _compressed(spark, folder)
@@ -108,21 +130,31 @@ def select_model(
     return out
 
 
-def multinomial_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Order-blind multinomial logistic model, coefficients relative to level 1."""
-    from pyspark.ml.classification import LogisticRegression
+def feature_vectors(df: DataFrame) -> DataFrame:
+    """Add the vector ``features`` and the zero-based ``label`` that Spark ML fits."""
     from pyspark.ml.feature import VectorAssembler
 
-    comp, r = _compressed(spark, folder)
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        comp.withColumn("label", (F.col("level") - 1).cast("double"))
-    )
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    return assembler.transform(df.withColumn("label", (F.col("level") - 1).cast("double")))
+
+
+def fit_multinomial(counts: DataFrame):
+    """Unpenalised multinomial logistic model of level on counted feature combinations."""
+    from pyspark.ml.classification import LogisticRegression
+
     lr = LogisticRegression(
         family="multinomial", regParam=0.0, maxIter=1000, tol=1e-12, weightCol="n", standardization=False
     )
-    model = lr.fit(data)
+    model = lr.fit(feature_vectors(counts))
     if model.summary.totalIterations >= lr.getMaxIter():
         raise RuntimeError(f"the fit did not converge within {lr.getMaxIter()} iterations")
+    return model
+
+
+def multinomial_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-blind multinomial logistic model, coefficients relative to level 1."""
+    comp, _ = _compressed(spark, folder)
+    model = fit_multinomial(comp)
     coef = model.coefficientMatrix.toArray()
     icpt = model.interceptVector.toArray()
     labels = int(coef.shape[0])

@@ -17,9 +17,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def ingest_gzip_csv(spark: SparkSession, src: str, dst: str, schema: T.StructType, partitions: int | None = None) -> DataFrame:
-    """Turn a gzipped (unsplittable) CSV into a splittable Parquet dataset."""
-    df = spark.read.schema(schema).option("header", "false").csv(src)
-    if partitions:
-        df = df.repartition(partitions)
+    """Turn headerless gzipped CSV, which cannot be split, into a Parquet dataset that can.
+
+    Rows are spread anew before writing: into ``partitions`` files or, by
+    default, into as many as Spark finds right for their size.  A row that does
+    not fit ``schema`` fails the job.
+    """
+    df = spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(src)
+    df = df.repartition(partitions) if partitions else df.hint("rebalance")
     df.write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
