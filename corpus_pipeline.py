@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordgrove.llm.exactdup import exact_duplicates
-from ordgrove.llm.language import UNKNOWN, identify_language, learn_profiles
+from ordgrove.llm.language import UNKNOWN, distance_limits, identify_language, learn_profiles
 from ordgrove.llm.neardup import near_duplicates
 from ordgrove.llm.packing import pack_sequences
 from ordgrove.llm.quality import fit_quality, score_quality, statistics_table
@@ -27,8 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus knows, and fill in missing languages; texts without letters go."""
-    found = identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Keep documents whose text fits a language that the corpus knows, and fill in missing languages.
+
+    How far a text may be from its language's profile is set on a third of the texts, with profiles of the others.
+    """
+    held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    limits = distance_limits(docs.where(held_out), learn_profiles(docs.where(~held_out)))
+    found = identify_language(docs, learn_profiles(docs), limits=limits).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

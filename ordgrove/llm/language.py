@@ -2,7 +2,8 @@
 
 A profile lists the most frequent n-grams in order of frequency.  A text gets the
 language whose profile is nearest to its own, measured by how many places each
-n-gram is out of place.
+n-gram is out of place.  The nearest profile may still be far away: limits set on
+texts of known language tell which texts fit none.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ UNKNOWN = "und"
 #: Longest n-gram; three code points of 21 bits fill one 64-bit integer.
 LONGEST = 3
 GROUP_CHARS = 1 << 20
+#: Limits are set on the first characters of texts: short texts lie farther from their profile than long ones.
+OPENING_CHARS = 40
+#: How many standard deviations above the mean distance a text still fits.
+DEVIATIONS = 5.0
 
 
 def _folded_letters() -> np.ndarray:
@@ -64,11 +69,11 @@ class Profiles:
     places: np.ndarray
     size: int
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and how sure that is, 0 to 1."""
+    def identify(self, text: str | None) -> tuple[str, float, float]:
+        """The nearest language, how sure that is, and how far its profile is, both 0 to 1; at 1 no n-gram is in it."""
         grams, counts = _counted(ngrams(text or ""))
         if not len(grams) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 1.0
         top = np.argsort(-counts, kind="stable")[: self.size]
         grams, own = grams[top], np.arange(len(top))
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
@@ -77,7 +82,7 @@ class Profiles:
         evidence = -4.0 * distance / (self.size * np.sqrt(len(own)))
         weights = np.exp(evidence - evidence.max())
         best = int(weights.argmax())
-        return self.languages[best], float(weights[best] / weights.sum())
+        return self.languages[best], float(weights[best] / weights.sum()), float(distance[best] / (self.size * len(own)))
 
 
 def learn_profiles(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = 400) -> Profiles:
@@ -121,17 +126,44 @@ def learn_profiles(texts: DataFrame, text_col: str = "text", lang_col: str = "la
     return Profiles(languages, grams, places, size)
 
 
-def identify_language(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
+def distance_limits(texts: DataFrame, profiles: Profiles, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """Per language the distance up to which a text fits its profile.
+
+    ``texts`` are labelled and were not used to learn ``profiles``.  Only those
+    recognised as what their label says count.  Languages with fewer than two have no limit.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(lang, *profiles.identify(text)) for text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+            right = [(lang, distance) for lang, nearest, _, distance in found if lang == nearest and distance < 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in right], pa.string()), pa.array([x for _, x in right], pa.float64())], ["lang", "distance"]
+            )
+
+    openings = texts.select(F.substring(text_col, 1, OPENING_CHARS).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
+    limit = F.mean("distance") + DEVIATIONS * F.stddev("distance")
+    rows = openings.mapInArrow(run, "lang string, distance double").groupBy("lang").agg(limit.alias("limit")).collect()
+    return {r.lang: r.limit for r in rows if r.limit is not None}
+
+
+def identify_language(docs: DataFrame, profiles: Profiles, text_col: str = "text", limits: dict[str, float] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, judged by the whole text.
 
-    Null texts and texts without a letter get ``und`` and score 0.  Columns of
-    these two names are replaced.
+    Null texts and texts without a letter get ``und`` and score 0.  With ``limits``
+    so do texts farther from the nearest profile than its limit, and texts that
+    share no n-gram with it.  Columns of these two names are replaced.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
+    def judged(text: str | None) -> tuple[str, float]:
+        lang, score, distance = profiles.identify(text)
+        fits = limits is None or (distance < 1 and distance <= limits.get(lang, 1.0))
+        return (lang, score) if fits else (UNKNOWN, 0.0)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [profiles.identify(text.as_py()) for text in batch.column(0)]
+            found = [judged(text.as_py()) for text in batch.column(0)]
             languages, scores = pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], languages, scores], [*names, "lang_pred", "score"])
 
