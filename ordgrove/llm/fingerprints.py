@@ -10,12 +10,11 @@ of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+#: The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), here 0.044.
+SAMPLES = 128
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Samples computed side by side; larger sets outgrow what the JVM compiles as one method.
 LANES = 4
@@ -85,16 +84,14 @@ def fingerprint(docs: DataFrame, text_cols: list[str], id_col: str = "doc_id", s
     parts = found.select("id", "lane", *[F.concat(*[digits(i, j) for j in range(LANES)]).alias(f"p{i}") for i in texts_of])
 
     def whole(i):
-        return F.concat(*[F.max(F.when(F.col("lane") == k * LANES, F.col(f"p{i}"))) for k in range(samples // LANES)])
+        return F.array_join(F.transform("lanes", lambda x: x[f"p{i}"]), "")  # leaves out the nulls of a text without words
 
-    return parts.groupBy(F.col("id").alias(id_col)).agg(
-        *[F.coalesce(whole(i), F.lit("")).alias(f"{c}_fingerprint") for i, c in enumerate(text_cols)]
-    )
+    ordered = parts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("lane", *[f"p{i}" for i in texts_of]))).alias("lanes"))
+    return ordered.select(F.col("id").alias(id_col), *[whole(i).alias(f"{c}_fingerprint") for i, c in enumerate(text_cols)])
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of samples on which two fingerprints agree; two empty ones are alike, an empty and a full one are not."""
-    same = reduce(
-        lambda x, y: x + y, [(F.substring(a, 4 * i + 1, 4) == F.substring(b, 4 * i + 1, 4)).cast("int") for i in range(samples)]
-    )
+    of_a, of_b = (F.regexp_extract_all(x, F.lit("[0-9A-F]{4}"), F.lit(0)) for x in (a, b))
+    same = F.size(F.filter(F.zip_with(of_a, of_b, lambda x, y: x == y), lambda x: x))
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(same / F.lit(float(samples)))

@@ -120,7 +120,7 @@ def test_fingerprints_estimate_weighted_similarity(spark, docs, texts):
     found = spark.createDataFrame(pairs, "k int, a string, b string").select("k", likeness(F.col("a"), F.col("b")).alias("s"))
     errors = [r.s - truth[r.k] for r in found.collect()]
     assert abs(sum(errors) / len(errors)) < 0.03
-    assert max(map(abs, errors)) < 0.45
+    assert max(map(abs, errors)) < 0.18  # four standard errors
     assert all(e == 0 for e, t in zip(errors, truth, strict=True) if t == 1)
 
 
