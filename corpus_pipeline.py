@@ -37,16 +37,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store the documents with a unique ``row``, since ids may be missing or repeated."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")[0]
+
+
+def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keep one row of every group of ``groups(row, group)``: the one with the smallest id, missing ids last."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    firsts = groups.join(docs.select("row", "doc_id"), "row").groupBy("group").agg(F.min_by("row", order).alias("row"))
+    return docs.join(firsts, "row", "left_semi").select(COLUMNS)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all documents whose texts are equal but for white space."""
-    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    docs = with_row_keys(docs)
+    return keep_first(docs, exact_duplicates(docs, id_col="row").select("row", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group that shares at least 80 % of its five-word shingles."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    docs = with_row_keys(docs)
+    return keep_first(docs, near_duplicates(docs, id_col="row").select("row", F.col("component_id").alias("group")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -27,3 +29,11 @@ def test_texts_in_unknown_languages_go(spark):
     foreign = [(2000, "Привет, как у вас дела сегодня", None), (2001, "这是一个很短的句子", "en"), (2002, "Zażółć gęślą jaźń, proszę państwa", None), (2003, "123", "en")]
     kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, table(spark, known + unlabelled + foreign), "").collect()}
     assert kept == {i: lang for i, _, lang in known} | {1000: "en", 1001: "de"}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_copy_stays_whatever_the_ids(spark, stage):
+    texts = {c: " ".join(f"{c}{i}" for i in range(20)) for c in "abcd"}
+    rows = [(7, "a"), (7, "a"), (None, "b"), (None, "b"), (3, "c"), (5, "c"), (5, "d"), (None, "c")]
+    kept = stage(spark, table(spark, [(i, texts[c], "en") for i, c in rows]), "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 7), ("b", None), ("c", 3), ("d", 5)]
