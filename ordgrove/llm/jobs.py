@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordgrove.llm.audit import audit_orders, failure_counts
 from ordgrove.llm.bpe import decode, encode
 from ordgrove.llm.exactdup import exact_duplicates
 from ordgrove.llm.language import identify_language, learn_profiles
+from ordgrove.llm.manifest import climb, digest, grow, leaf, prove, roots
 from ordgrove.llm.neardup import near_duplicates
 from ordgrove.llm.packing import pack_sequences
 from ordgrove.llm.quality import fit_quality, score_quality, statistics_table
@@ -94,3 +97,44 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space."""
     return exact_duplicates(documents(spark, folder))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return audit_orders(failure_counts(documents(spark, folder), labels))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, with a proof for each that is tried on a partly altered copy.
+
+    There is a tree per language.  The altered copy has the texts of a third of the
+    documents in lower case (A-Z), which ``verified`` has to notice.
+    """
+    altered = fold("doc_id", 3) == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    leaves = documents(spark, folder).select(
+        # A missing language sorts first.
+        F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"),
+        F.col("doc_id").alias("order"),
+        leaf([F.col(c) for c in [*columns, "text"]]).alias("node"),
+        F.struct("doc_id", F.when(altered, leaf([*[F.col(c) for c in columns], lower])).alias("altered")).alias("row"),
+    )
+    trees = grow(leaves)
+    top = grow(roots(trees).select(F.lit("").alias("tree"), F.col("tree").alias("order"), "node", F.struct("tree").alias("row")))
+    root = roots(top).select(F.col("node").alias("root"), F.lit("").alias("tree"))
+    above = prove(top).join(root, "tree").select("row.tree", F.col("node").alias("subroot"), "root", "steps")
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s.left, s.right)), "")
+    return (
+        prove(trees, above)
+        .select(
+            "row.doc_id",
+            F.col("node").alias("leaf"),
+            "subroot",
+            "root",
+            digest(siblings).alias("proof_sha256"),
+            climb(F.coalesce("row.altered", "node"), F.col("steps")).alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
