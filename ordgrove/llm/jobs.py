@@ -17,6 +17,7 @@ from ordgrove.llm.neardup import near_duplicates
 from ordgrove.llm.packing import pack_sequences
 from ordgrove.llm.quality import fit_quality, score_quality, statistics_table
 from ordgrove.llm.sharding import assign_shards
+from ordgrove.llm.vectorsearch import nearest_vectors
 from ordgrove.llm.warc import read_archives, write_archives
 from ordgrove.session import materialize, shared_dir
 
@@ -138,3 +139,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("verified", F.col("folded_root") == F.col("root"))
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_vectors(embeddings, F.col("vec_id") % 50 == 0)
