@@ -10,6 +10,7 @@ of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,29 +19,59 @@ SAMPLES = 128
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Samples computed side by side; larger sets outgrow what the JVM compiles as one method.
 LANES = 4
-_BITS = 21
+#: Bits of a hash that choose a cell of a table, and bits that choose a place within a cell.
+CELL, WITHIN = 8, 12
+CELLS = 1 << CELL
 
 
-def _uniform(bits: Column, place: int) -> Column:
-    """A number above 0 and below 1 from ``_BITS`` bits of a hash."""
-    part = F.shiftright(bits, place * _BITS).bitwiseAND((1 << _BITS) - 1)
-    return (part + F.lit(0.5)) * F.lit(2.0**-_BITS)
+def gamma_quantiles(shares: np.ndarray) -> np.ndarray:
+    """Values below which a gamma(2, 1) variate lies with the given probabilities."""
+    low, high = np.zeros(len(shares)), np.full(len(shares), 64.0)
+    for _ in range(100):
+        middle = (low + high) / 2
+        below = -np.expm1(-middle) - middle * np.exp(-middle) < shares
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return high
 
 
-def _draws(word: Column, sample: Column) -> tuple[Column, Column, Column]:
-    """Two gamma(2, 1) variates, the second as its logarithm, and a uniform one."""
-    first, second = F.xxhash64(word, sample), F.xxhash64(sample, word)
-    step = -F.ln(_uniform(first, 0) * _uniform(first, 1))
-    log_cost = F.ln(-F.ln(_uniform(second, 0) * _uniform(second, 1)))
-    return step, log_cost, _uniform(first, 2)
+def _table(values: np.ndarray) -> Column:
+    """A constant array, written as one short literal, since plans repeat it for every sample."""
+    return F.split(F.lit(",".join(f"{v:.5g}" for v in values)), ",").cast("array<double>")
 
 
-def _ranked(word: Column, log_weight: Column, sample: Column) -> Column:
-    """Order and identity of a word in one sample as one integer: 31 bits of its value, 32 bits naming word and grid step."""
-    step, log_cost, shift = _draws(word, sample)
+def _tables() -> tuple[Column, Column, Column]:
+    """Gamma variates at the middle of each cell; logarithms of others at the start of each cell, and how far it is to the next.
+
+    The logarithms come in two sets of cells, of which the first divides the lowest
+    cell of the second: the smallest variates decide which word is sampled.
+    """
+    edges = np.arange(CELLS + 1) / CELLS
+    edges[0], edges[-1] = edges[1] / 2, 1 - edges[1] / 2
+    logs = np.log(gamma_quantiles(np.concatenate([edges / CELLS, edges]))).reshape(2, -1)
+    steps = gamma_quantiles((np.arange(CELLS) + 0.5) / CELLS)
+    return _table(steps), _table(logs[:, :-1].ravel()), _table(np.diff(logs).ravel())
+
+
+def _bits(draw: Column, start: int, n: int) -> Column:
+    return F.shiftrightunsigned(draw, start).bitwiseAND((1 << n) - 1).cast("int")
+
+
+def _ranked(draw: Column, log_weight: Column, tables: tuple[Column, Column, Column]) -> Column:
+    """Order and identity of a word in one sample as one integer: 31 bits of its value, then 16 bits naming word and grid step.
+
+    All variates come from separate bits of ``draw``, a hash of word and sample.
+    """
+    steps, logs, widths = tables
+    step = F.get(steps, _bits(draw, WITHIN + 2 * CELL, CELL))
+    shift = _bits(draw, WITHIN + 3 * CELL, WITHIN) * F.lit(2.0**-WITHIN)
+    coarse = _bits(draw, WITHIN + CELL, CELL)
+    cell = F.when(coarse == 0, _bits(draw, WITHIN, CELL)).otherwise(coarse + CELLS)
+    log_cost = F.get(logs, cell) + F.get(widths, cell) * _bits(draw, 0, WITHIN) * F.lit(2.0**-WITHIN)
     level = F.floor(log_weight / step + shift)
-    value = log_cost - step * (level - shift + 1)  # between -66 and 4 for any weight below 10**9
-    return F.shiftleft(((value + 80) * (1 << 24)).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, level), 32))
+    value = log_cost - step * (level - shift + 1)  # between -60 and 4 for any weight below 10**9
+    # The highest 16 bits of a hash do not affect the value.
+    name = F.shiftrightunsigned(draw, 2 * WITHIN + 3 * CELL).bitwiseXOR(level * 40503).bitwiseAND(0xFFFF)
+    return F.shiftleft(((value + 80) * (1 << 24)).cast("bigint"), 32).bitwiseOR(name)
 
 
 def fingerprint(docs: DataFrame, text_cols: list[str], id_col: str = "doc_id", samples: int = SAMPLES) -> DataFrame:
@@ -73,7 +104,9 @@ def fingerprint(docs: DataFrame, text_cols: list[str], id_col: str = "doc_id", s
         *[(F.col("n") == F.col(f"n{i}")).alias(f"in{i}") for i in texts_of],
         F.explode(F.array(*[F.lit(i * LANES) for i in range(samples // LANES)])).alias("lane"),
     )
-    ranked = lanes.select("id", "lane", "word", *[f"in{i}" for i in texts_of], *[_ranked(F.col("word"), F.col("weight"), F.col("lane") + j).alias(f"r{j}") for j in range(LANES)])
+    tables = _tables()
+    draws = lanes.select("*", *[F.xxhash64("word", F.col("lane") + j).alias(f"draw{j}") for j in range(LANES)])
+    ranked = draws.select("id", "lane", "word", *[f"in{i}" for i in texts_of], *[_ranked(F.col(f"draw{j}"), F.col("weight"), tables).alias(f"r{j}") for j in range(LANES)])
     found = ranked.groupBy("id", "lane").agg(
         *[F.min(F.when(F.col(f"in{i}") & F.col("word").isNotNull(), F.col(f"r{j}"))).alias(f"s{i}_{j}") for i in texts_of for j in range(LANES)]
     )
