@@ -498,12 +498,15 @@ def train(
     seed: int,
     rounds: int = 1,
     shard_size: int = 200,
-    touching: bool = False,
+    touching: bool = True,
     run_dir: str | None = None,
     feature_cols: list[str] | None = None,
 ) -> TrainResult:
     """Fit the factor model by rounds of shard SGD and model averaging.
 
+    A parameter moves by the mean change of the shards that saw it (of all shards
+    without ``touching``, which learns less the more shards there are).
+
     ``levels`` holds valid ratings with ``level`` and ``n_levels`` (and the
     feature columns for hybrid models).  When ``run_dir`` is given each
     finished round's parameters are written there, and a rerun resumes after
