@@ -82,7 +82,7 @@ def _by_link(spec_link: Column, build, used: list[str]) -> Column:
     return expr
 
 
-def _sums(
+def sums(
     data: DataFrame,
     features: list[str],
     n_levels: int,
@@ -322,7 +322,7 @@ def fit_models(
     theta = {s.key: initial_theta(s, nf, n_levels, level_counts) for s in specs}
     step = {s.key: 1.0 for s in specs}
     fits: dict[str, Fit] = {}
-    current = _sums(data, features, n_levels, specs, theta, n_categories=n_categories)
+    current = sums(data, features, n_levels, specs, theta, n_categories=n_categories)
     active = {s.key: s for s in specs}
     categories = [f"category_{k}" for k in range(1, n_categories + 1)]
     names = {s.key: _param_names(s, [*features, *categories], n_levels) for s in specs}
@@ -349,7 +349,7 @@ def fit_models(
             proposals[key] = (cand, direction, t, c["ll"] + pv, grad)
         for _ in range(40):
             specs_now = [active[k] for k in proposals]
-            trial = _sums(data, features, n_levels, specs_now, {k: v[0] for k, v in proposals.items()}, n_categories=n_categories)
+            trial = sums(data, features, n_levels, specs_now, {k: v[0] for k, v in proposals.items()}, n_categories=n_categories)
             retry = {}
             for key, (cand, direction, t, old_obj, grad) in proposals.items():
                 s = active[key]
@@ -379,5 +379,5 @@ def fit_models(
 def heldout_loglik(data: DataFrame, features: list[str], n_levels: int, fits: dict[str, Fit]) -> dict[str, dict]:
     """Summed ln P and row count on each model's held-out fold, in one pass."""
     specs = [f.spec for f in fits.values()]
-    res = _sums(data, features, n_levels, specs, {k: f.theta for k, f in fits.items()}, only_fold=True)
+    res = sums(data, features, n_levels, specs, {k: f.theta for k, f in fits.items()}, only_fold=True)
     return {k: {"ll": v["ll"], "rows": v["rows"]} for k, v in res.items()}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordgrove.functions.hashing import uniform
 from ordgrove.functions.links import LINKS
 from ordgrove.functions.stats_dist import f_sf, t_two_sided
-from ordgrove.operators import cumulative, prepare
+from ordgrove.operators import cumulative, prepare, wald
 from ordgrove.session import new_table_path, write_table
 from ordgrove.sources.tables import read_table
 
@@ -241,3 +241,12 @@ def class_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFra
         F.element_at("edges", F.col("bin") + 1).alias("upper"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
     )
+
+
+def ordinal_wald_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features matter in the ordinal model of rating level, also if ratings by one user depend on each other."""
+    rows = _levels_with_features(spark, folder).select("user_id", "level", "n_levels", *FEATURES)
+    rows = write_table(rows, new_table_path(spark, "wald_rows"))
+    tests = wald.wald_tests(rows, FEATURES, rows.agg(F.max("n_levels")).first()[0], "user_id")
+    columns = "estimate double, std_error double, z double, p_value double, user_std_error double, user_p_value double"
+    return spark.createDataFrame(tests, f"name string, {columns}")
