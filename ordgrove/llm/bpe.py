@@ -9,6 +9,7 @@ array, so that a step advances all of them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 from itertools import chain
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordgrove.llm.shingles import BASE, INVERSE, mix, powers
+from ordgrove.llm.shingles import BASE, INVERSE, LONG_WORD, mix, powers
 
 #: How byte-level vocabularies cut text into words: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -193,7 +194,12 @@ class Encoder:
             self.up, self.down = powers(BASE, len(codes)), powers(INVERSE, len(codes))
         values = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
         sums = np.append(np.uint64(0), np.cumsum((values ^ (values >> np.uint64(32))) * self.up[: len(codes)]))
-        return mix((sums[np.append(starts[1:], len(codes))] - sums[starts]) * self.down[starts])
+        ends = np.append(starts[1:], len(codes))
+        hashes = mix((sums[ends] - sums[starts]) * self.down[starts])
+        for i in np.flatnonzero(ends - starts >= LONG_WORD):
+            digest = hashlib.blake2b(codes[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""

@@ -138,7 +138,8 @@ def fit_quality(
     """Fit on the columns ``statistics`` and ``label_col`` (0 or 1); rows with a null label are left out.
 
     A fifth of the rows, chosen by a hash of their statistics, calibrates; the
-    others fit the ridge weights.  Equal texts fall on the same side.
+    others fit the ridge weights.  Equal texts fall on the same side.  Without labelled
+    rows every text scores 0.5.
     """
     rows = labelled.select("statistics", F.col(label_col).cast("double").alias("y")).where("y IS NOT NULL")
     part = F.pmod(F.xxhash64("statistics"), F.lit(5))
@@ -146,8 +147,10 @@ def fit_quality(
         F.count("*"), *[f(f"s{i}") for f in (F.avg, F.stddev_pop) for i in range(STATISTICS)]
     )
     found = moments.first()
-    if not found[0]:
-        raise ValueError("no labelled rows to fit a quality model on")
+    if not found[0]:  # nothing is known about any text
+        nothing = QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros((STATISTICS, features)), np.zeros(features))
+        nothing.weights, nothing.raw_steps, nothing.probabilities = np.zeros(features + 1), np.zeros(1), np.full(1, 0.5)
+        return nothing
     random = np.random.default_rng(seed)
     scale = np.maximum(np.array(found[1 + STATISTICS :], dtype=float), 1e-9)
     model = QualityModel(

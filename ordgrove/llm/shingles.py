@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SEGMENT = 1 << 17
-LONG_WORD = 1 << 15
+#: From so many bytes on, words get a cryptographic hash: long ones can be built to share a polynomial one.
+LONG_WORD = 1 << 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 

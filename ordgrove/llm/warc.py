@@ -96,7 +96,7 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
             raise ValueError(f"record {fields['warc-record-id']} has another payload than its digest says")
 
         def name(key):
-            return fields[key].removeprefix("<urn:page:").removesuffix(">") if key in fields else None
+            return fields.get(key, "").removeprefix("<urn:page:").removesuffix(">") or None
 
         yield {
             "record_id": name("warc-record-id"),
@@ -109,16 +109,16 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
         }
 
 
-def with_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html", least_bytes: int = 0) -> DataFrame:
-    """Per distinct id the id of the page it revisits: of equal payloads of ``least_bytes`` or more, the largest id is stored.
+def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """``id``, ``digest`` and ``refers_to`` of the pages that revisit another: of equal payloads of ``least_bytes`` or more, the largest id is stored.
 
-    Only digests are compared and only pages that revisit another are returned:
-    ``id_col`` and ``refers_to``.
+    ``pages`` has ``id``, ``payload`` and the payload's ``digest``.  Pages that share an
+    id may have different payloads, so a page is known by its id and its digest.  A page
+    without an id revisits one that has an id; where none has, all are stored.
     """
-    body = F.coalesce(F.col(payload_col), F.lit(""))
-    keys = pages.where(F.octet_length(body) >= least_bytes).select(id_col, F.unhex(F.sha2(body, 256)).alias("digest"))
-    stored = keys.groupBy("digest").agg(F.max(id_col).alias("refers_to"), F.min(id_col).alias("least")).where("least <> refers_to")
-    return keys.join(stored.drop("least"), "digest").where(F.col(id_col) != F.col("refers_to")).select(id_col, "refers_to").distinct()
+    keys = pages.where(F.octet_length("payload") >= least_bytes).select("id", "digest").distinct()
+    stored = keys.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("ids")).where("ids > 1").drop("ids")
+    return keys.join(stored, "digest").where(~F.col("id").eqNullSafe(F.col("refers_to"))).select("id", "digest", "refers_to")
 
 
 def write_archives(
@@ -128,11 +128,14 @@ def write_archives(
 
     The result is lazy and writes the archives each time it runs: store it once and
     read the stored table.  A null payload is written as an empty one, a null
-    address as an empty one; rows that repeat an id are written as often.
+    address as an empty one, and a missing id is missing again when read; rows that
+    repeat an id are written as often.  Further columns are ignored.
     """
-    revisits = with_revisits(pages, id_col, payload_col, least_bytes)
-    rows = pages.join(revisits, id_col, "left").select(
-        F.col(id_col).cast("string").alias("id"), F.col(uri_col).alias("uri"), F.col(payload_col).alias("payload"), F.col("refers_to").cast("string")
+    payload = F.coalesce(payload_col, F.lit(""))
+    known = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest"))
+    revisits = with_revisits(known, least_bytes).select(F.col("id").alias("own"), F.col("digest").alias("same"), "refers_to")
+    rows = known.join(revisits, (F.col("digest") == F.col("same")) & F.col("id").eqNullSafe(F.col("own")), "left").select(
+        F.col("id").cast("string"), "uri", "payload", F.col("refers_to").cast("string")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

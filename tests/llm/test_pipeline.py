@@ -37,3 +37,15 @@ def test_one_copy_stays_whatever_the_ids(spark, stage):
     rows = [(7, "a"), (7, "a"), (None, "b"), (None, "b"), (3, "c"), (5, "c"), (5, "d"), (None, "c")]
     kept = stage(spark, table(spark, [(i, texts[c], "en") for i, c in rows]), "").collect()
     assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 7), ("b", None), ("c", 3), ("d", 5)]
+
+
+def test_poor_texts_go_whatever_their_ids(spark, tmp_path):
+    rng = random.Random(8)
+    good = [" ".join(rng.choice("the house of my friend would also stand over there".split()) for _ in range(40)) + "." for _ in range(80)]
+    poor = ["".join(rng.choice("#$%&*|0123456789") for _ in range(200)) for _ in range(80)]
+    rows = [(i, text, "en") for i, text in enumerate(good + poor)]
+    labels = [(i, int(i < 80)) for i in range(160)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(500, good[0], "en"), (500, poor[0], "en"), (None, good[1], "en"), (None, poor[1], "en")]
+    kept = corpus_pipeline.keep_good(spark, table(spark, rows + odd), str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == sorted([*good, good[0], good[1]])

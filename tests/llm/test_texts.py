@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from ordgrove.llm.neardup import near_duplicates
 from ordgrove.llm.packing import pack_sequences
 from ordgrove.llm.quality import fit_quality, isotonic_steps, score_quality, statistics_table
 from ordgrove.llm.sharding import assign_shards, fill_table
+from ordgrove.llm.shingles import word_hashes
 
 SPACE = r"[\x20\x09-\x0D]+"
 ODD = ["", None, " \n\t ", "one", "One", "two words", "é ü é", "x" * 40_000, "a b " * 9_000]
@@ -92,8 +94,9 @@ def test_empty_tables(spark, docs):
     assert exact_duplicates(empty).count() == 0
     assert pack_sequences(empty.withColumn("size", F.lit(1)), "size").count() == 0
     assert identify_language(empty, learn_profiles(empty, lang_col="id")).count() == 0
-    with pytest.raises(ValueError, match="no labelled rows"):
-        fit_quality(statistics_table(empty).withColumn("y", F.lit(1)), "y")
+    unlabelled = fit_quality(statistics_table(empty).withColumn("y", F.lit(1)), "y")
+    assert score_quality(statistics_table(empty), unlabelled).count() == 0
+    assert {r.score for r in score_quality(statistics_table(docs), unlabelled).collect()} == {0.5}
 
 
 def test_repeated_rows_and_missing_ids(spark):
@@ -193,6 +196,27 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[page_id].refers_to or bytes(found[page_id].payload) == body
 
 
+def test_archives_keep_pages_that_share_an_id_or_have_none(spark, tmp_path):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "c"), (None, "c"), (3, "b"), (3, "b")]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("*", "'u' AS url", "0 AS refers_to", "0 AS digest", "0 AS id")
+    folder = f"file://{tmp_path}/archives"
+    written = spark.createDataFrame(warc.write_archives(pages, folder).collect(), "path string, records bigint")
+    found = [(r.record_id, r.refers_to, r.payload and r.payload.decode()) for r in warc.read_archives(written, folder).collect()]
+    stored = [("2", None, "a"), (None, None, "c"), (None, None, "c"), ("3", None, "b"), ("3", None, "b")]
+    assert sorted(map(str, found)) == sorted(map(str, [*stored, ("1", "2", None), ("1", "3", None), (None, "2", None)]))
+
+
+def test_long_words_built_to_share_a_polynomial_hash_differ():
+    signs = [bin(i).count("1") % 2 for i in range(4096)]  # the Thue-Morse sequence
+    words = ["".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)]
+    first, second = word_hashes(pa.array(words))[0]
+    assert first != second
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = bpe.Encoder(bpe.Vocabulary(path))
+    one, two = encoder.encode(words)
+    assert one.tolist() != two.tolist()
+
+
 def test_damaged_archives_are_refused():
     good = warc.format_record("1", "u", b"payload") + warc.format_record("2", "u", b"more")
     assert [r["payload"] for r in warc.read_records(io.BytesIO(good))] == [b"payload", b"more"]
