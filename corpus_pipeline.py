@@ -17,13 +17,19 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_QUALITY = 0.5
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store the documents with a unique ``row``, since ids may be missing or repeated."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")[0]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality model, fitted on all labels, does not reject."""
-    table, _ = materialize(statistics_table(docs.select("doc_id", "text")), "statistics")
+    docs = with_row_keys(docs)
+    table, _ = materialize(statistics_table(docs.select("row", "doc_id", "text")), "statistics")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     model = fit_quality(table.join(labels, "doc_id"), "quality")
-    rejected = score_quality(table, model).where(F.col("score") < LEAST_QUALITY).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(COLUMNS)
+    rejected = score_quality(table, model).where(F.col("score") < LEAST_QUALITY).select("row")
+    return docs.join(rejected, "row", "left_anti").select(COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +43,6 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Store the documents with a unique ``row``, since ids may be missing or repeated."""
-    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")[0]
-
-
 def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep one row of every group of ``groups(row, group)``: the one with the smallest id, missing ids last."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
