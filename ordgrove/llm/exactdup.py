@@ -1,7 +1,7 @@
 """Exact duplicates by block naming: equal texts get equal integers, different texts never do.
 
 Every text is cut into fixed-size blocks and each distinct block gets an integer
-name.  Adjacent names are then paired and each distinct pair gets a new name, until
+name, by way of the first place where it occurs.  Adjacent names are then paired and each distinct pair gets a new name, until
 one name stands for the whole text.  No step relies on a hash being free of
 collisions.
 """
@@ -24,10 +24,11 @@ def normalised(text: Column) -> Column:
 
 
 def _named(rows: DataFrame, parts: list[str]) -> DataFrame:
-    """Replace the columns ``parts`` by ``name``, one integer per distinct combination.
+    """Replace the columns ``parts`` of stored rows by ``name``, one integer per distinct combination.
 
     The name is the smallest row number that holds the combination, found with
-    map-side minima, so that frequent blocks never meet in one task.
+    map-side minima, so that frequent combinations never meet in one task.  Stored
+    rows keep their numbers when a lost task runs again.
     """
     names = rows.select(*parts, F.monotonically_increasing_id().alias("row")).groupBy(*parts).agg(F.min("row").alias("name"))
     return rows.join(names, parts).drop(*parts)
@@ -51,8 +52,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     blocks = texts.select(*key, "bytes", F.explode(F.sequence(F.lit(0), last)).alias("at")).select(
         *key, "at", F.substring("bytes", F.col("at") * block_bytes + 1, F.lit(block_bytes)).alias("block")
     )
-    first, path = materialize(_named(blocks, ["block"]), "names")
+    places = blocks.groupBy("block").agg(F.min(F.struct(*key, "at")).alias("place"))
+    placed, path = materialize(blocks.join(places, "block").drop("block"), "places")
     steps = [path]
+    first, path = materialize(_named(placed, ["place"]), "names")
+    steps.append(path)
     rows = first.where("at = 0").select(*key)
 
     level, names, whole = 0, first, None
@@ -71,6 +75,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.max(F.when(F.col("at") % 2 == 0, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(F.col("at") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right"),
         )
+        pairs, path = materialize(pairs, "pairs")
+        steps.append(path)
         names, path = materialize(_named(pairs, ["left", "right"]), "names")
         steps.append(path)
         level += 1

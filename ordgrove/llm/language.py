@@ -20,8 +20,10 @@ UNKNOWN = "und"
 #: Longest n-gram; three code points of 21 bits fill one 64-bit integer.
 LONGEST = 3
 GROUP_CHARS = 1 << 20
-#: Limits are set on the first characters of texts: short texts lie farther from their profile than long ones.
-OPENING_CHARS = 40
+#: Characters in the first piece of a text; each piece after it is twice as long as the one before.
+FIRST_PIECE = 20
+#: A limit for a size class is set on this many pieces or more.
+LEAST_PIECES = 10
 #: How many standard deviations above the mean distance a text still fits.
 DEVIATIONS = 5.0
 
@@ -69,11 +71,14 @@ class Profiles:
     places: np.ndarray
     size: int
 
-    def identify(self, text: str | None) -> tuple[str, float, float]:
-        """The nearest language, how sure that is, and how far its profile is, both 0 to 1; at 1 no n-gram is in it."""
+    def identify(self, text: str | None) -> tuple[str, float, float, int]:
+        """The nearest language, how sure that is, how far its profile is, both 0 to 1, and the text's size class.
+
+        At distance 1 no n-gram is in the profile.  Size classes are powers of two of the number of n-grams compared.
+        """
         grams, counts = _counted(ngrams(text or ""))
         if not len(grams) or not self.languages:
-            return UNKNOWN, 0.0, 1.0
+            return UNKNOWN, 0.0, 1.0, 0
         top = np.argsort(-counts, kind="stable")[: self.size]
         grams, own = grams[top], np.arange(len(top))
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
@@ -82,7 +87,7 @@ class Profiles:
         evidence = -4.0 * distance / (self.size * np.sqrt(len(own)))
         weights = np.exp(evidence - evidence.max())
         best = int(weights.argmax())
-        return self.languages[best], float(weights[best] / weights.sum()), float(distance[best] / (self.size * len(own)))
+        return self.languages[best], float(weights[best] / weights.sum()), float(distance[best] / (self.size * len(own))), len(own).bit_length()
 
 
 def learn_profiles(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = 400) -> Profiles:
@@ -126,28 +131,44 @@ def learn_profiles(texts: DataFrame, text_col: str = "text", lang_col: str = "la
     return Profiles(languages, grams, places, size)
 
 
-def distance_limits(texts: DataFrame, profiles: Profiles, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
-    """Per language the distance up to which a text fits its profile.
+def growing_pieces(text: str | None) -> Iterator[str]:
+    """Cut a whole text into pieces of growing length, so that every text tells about many sizes."""
+    start, size = 0, FIRST_PIECE
+    while start < len(text or ""):
+        yield text[start : start + size]
+        start, size = start + size, 2 * size
+
+
+def distance_limits(texts: DataFrame, profiles: Profiles, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
+    """Per language and size class the distance up to which a text fits its profile.
 
-    ``texts`` are labelled and were not used to learn ``profiles``.  Only those
-    recognised as what their label says count.  Languages with fewer than two have no limit.
+    ``texts`` are labelled and were not used to learn ``profiles``.  They are read
+    whole, in pieces of growing length; only pieces recognised as what the label says
+    count.  Short texts lie farther from their profile than long ones, so a class with
+    too few pieces takes the limit of the next smaller class; if there is none, it has no limit.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, *profiles.identify(text)) for text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            right = [(lang, distance) for lang, nearest, _, distance in found if lang == nearest and distance < 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x for x, _ in right], pa.string()), pa.array([x for _, x in right], pa.float64())], ["lang", "distance"]
-            )
+            rows = zip(*batch.columns, strict=True)
+            found = [(lang.as_py(), *profiles.identify(piece)) for text, lang in rows for piece in growing_pieces(text.as_py())]
+            right = [(lang, distance, size) for lang, nearest, _, distance, size in found if lang == nearest and distance < 1]
+            kinds = (pa.string(), pa.float64(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in right], kind) for i, kind in enumerate(kinds)], ["lang", "distance", "size"])
 
-    openings = texts.select(F.substring(text_col, 1, OPENING_CHARS).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
+    labelled = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
     limit = F.mean("distance") + DEVIATIONS * F.stddev("distance")
-    rows = openings.mapInArrow(run, "lang string, distance double").groupBy("lang").agg(limit.alias("limit")).collect()
-    return {r.lang: r.limit for r in rows if r.limit is not None}
+    sizes = labelled.mapInArrow(run, "lang string, distance double, size int").groupBy("lang", "size")
+    found = {(r.lang, r.size): r.limit for r in sizes.agg(F.count("*").alias("n"), limit.alias("limit")).where(F.col("n") >= LEAST_PIECES).collect()}
+    limits = {}
+    for lang in profiles.languages:
+        limits[lang] = [1.0]
+        for size in range(1, profiles.size.bit_length() + 1):
+            limits[lang].append(found.get((lang, size), limits[lang][-1]))
+    return limits
 
 
-def identify_language(docs: DataFrame, profiles: Profiles, text_col: str = "text", limits: dict[str, float] | None = None) -> DataFrame:
+def identify_language(docs: DataFrame, profiles: Profiles, text_col: str = "text", limits: dict[str, list[float]] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, judged by the whole text.
 
     Null texts and texts without a letter get ``und`` and score 0.  With ``limits``
@@ -157,8 +178,8 @@ def identify_language(docs: DataFrame, profiles: Profiles, text_col: str = "text
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def judged(text: str | None) -> tuple[str, float]:
-        lang, score, distance = profiles.identify(text)
-        fits = limits is None or (distance < 1 and distance <= limits.get(lang, 1.0))
+        lang, score, distance, size = profiles.identify(text)
+        fits = limits is None or (distance < 1 and distance <= limits[lang][size])
         return (lang, score) if fits else (UNKNOWN, 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,17 @@
 """Pack documents into training sequences of several permitted lengths.
 
-Longest first, every piece goes to the open sequence it fills best.  If none has
-room, a new one is opened; which length to open is settled by packing the group
-once per permitted length and keeping the cheapest outcome.  Finally each sequence
-shrinks to the shortest permitted length that holds its contents.
+Each time a sequence is opened, every permitted length is tried: the longest piece
+left goes in first, then always the piece that fills the remaining room best.  The
+length that costs least per token placed is opened.  A sequence whose contents fit a
+shorter permitted length is cut down to it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,41 +22,58 @@ LENGTHS = (2048, 4096, 8192)
 GROUP_ROWS = 20_000
 
 
-def best_fit(sizes: list[int], lengths: list[int], opened: int) -> tuple[list[int], list[int], list[int]]:
-    """Best-fit of descending ``sizes``, opening sequences of length ``opened`` or, for larger pieces, the least that fits.
+def fill(sizes: list[int], counts: list[int], room: int) -> tuple[list[tuple[int, int]], int]:
+    """Fill ``room`` from pieces of ascending ``sizes``, the largest that fits first.
 
-    Returns each piece's sequence and offset, and how full each sequence got.
+    Returns how many pieces of which size are taken, and the room left.
     """
-    rooms: list[tuple[int, int]] = []  # free room and number of every open sequence, ascending
-    full: list[int] = []
-    bins, offsets = [], []
-    for size in sizes:
-        at = bisect_left(rooms, (size, -1))
-        if at < len(rooms):
-            room, number = rooms.pop(at)
-        else:
-            room, number = max(opened, lengths[bisect_left(lengths, size)]), len(full)
-            full.append(0)
-        bins.append(number)
-        offsets.append(full[number])
-        full[number] += size
-        if room > size:
-            insort(rooms, (room - size, number))
-    return bins, offsets, full
+    taken, at = [], len(sizes)
+    while at := bisect_right(sizes, room, 0, at):
+        at -= 1
+        n = min(counts[at], room // sizes[at]) if sizes[at] else counts[at]
+        taken.append((at, n))
+        room -= n * sizes[at]
+    return taken, room
+
+
+def best_fit(pieces: list[int], lengths: list[int], overhead: int) -> list[tuple[int, list[int]]]:
+    """Sequences as their length and the sizes of their pieces, each opened at the least cost per token.
+
+    A sequence costs its length plus ``overhead``.
+    """
+    tally = Counter(pieces)
+    sizes = sorted(tally)
+    counts = [tally[s] for s in sizes]
+    sequences = []
+    while sizes:
+        best = None
+        for length in lengths[bisect_left(lengths, sizes[-1]) :]:
+            taken, room = fill(sizes, counts, length)
+            cut = lengths[bisect_left(lengths, length - room)]
+            cost = (cut + overhead) / max(1, length - room)
+            if best is None or cost < best[0]:
+                best = cost, cut, taken
+        _, length, taken = best
+        sequences.append((length, [sizes[at] for at, n in taken for _ in range(n)]))
+        for at, n in taken:  # from the largest size down, so that earlier places stay valid
+            counts[at] -= n
+            if not counts[at]:
+                del sizes[at], counts[at]
+    return sequences
 
 
 def pack_group(group: pd.DataFrame, lengths: list[int], overhead: int) -> pd.DataFrame:
-    """Pack one group of pieces at the least cost: total sequence length plus ``overhead`` per sequence."""
-    group = group.sort_values(["size", "id", "start"], ascending=[False, True, True], ignore_index=True)
-    sizes, best = group["size"].tolist(), None
-    for opened in lengths:
-        bins, offsets, full = best_fit(sizes, lengths, opened)
-        shrunk = [lengths[bisect_left(lengths, x)] for x in full]
-        cost = sum(shrunk) + overhead * len(shrunk)
-        if best is None or cost < best[0]:
-            best = cost, bins, offsets, shrunk
-    _, bins, offsets, shrunk = best
-    return group.assign(bin=bins, offset=offsets, length=[shrunk[b] for b in bins])
+    """Pack one group of pieces; pieces of equal size are placed in order of id and start."""
+    group = group.sort_values(["size", "id", "start"], ignore_index=True)
+    following = {size: int(at) for at, size in reversed(list(enumerate(group["size"])))}
+    placed = np.zeros((len(group), 3), dtype=np.int64)
+    for number, (length, contents) in enumerate(best_fit(group["size"].tolist(), lengths, overhead)):
+        offset = 0
+        for size in contents:
+            placed[following[size]] = number, offset, length
+            following[size] += 1
+            offset += size
+    return group.assign(bin=placed[:, 0], offset=placed[:, 1], length=placed[:, 2])
 
 
 def pack_sequences(
