@@ -36,5 +36,5 @@ def test_all_pairs_of_rows(spark):
         "b": sum(predict(a, other[1]) == y for a, _, y in ROWS for other in ROWS) / n**2,
     }
     assert {f: r.shuffled_accuracy for f, r in found.items()} == pytest.approx(expected)
-    assert {r.accuracy for r in found.values()} == {pytest.approx(sum(predict(a, b) == y for a, b, y in ROWS) / n)}
+    assert [r.accuracy for r in found.values()] == pytest.approx([sum(predict(a, b) == y for a, b, y in ROWS) / n] * 2)
     assert [f for f, r in sorted(found.items(), key=lambda x: x[1].rank)] == sorted(expected, key=expected.get)
