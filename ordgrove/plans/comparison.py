@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordgrove.functions.hashing import uniform
 from ordgrove.operators import cumulative, ordinal, prepare
+from ordgrove.operators.word_weights import INTERCEPT, fit_word_weights
 from ordgrove.plans.linear import FEATURES, feature_vectors, fit_multinomial
 from ordgrove.plans.ratings import WORD_SPLIT
 from ordgrove.session import new_table_path, write_table
@@ -88,3 +89,16 @@ def predict_review_levels(spark: SparkSession, folder: str, n_words: int = 1 <<
     shares = per_level.agg((F.sum("right") / F.sum("n")).alias("accuracy"), (F.max("n") / F.sum("n")).alias("majority_share"))
     write_table(shares, os.path.join(out, "metrics"))
     return scored
+
+
+def review_word_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words in reviews go with high ratings (a positive effect) and which with low ones.
+
+    An ordinal model weighs all words together, so a word gets no credit for those it
+    often stands with.  The model is saved with its intercept, under an empty word.
+    """
+    levels = prepare.rating_levels(read_table(spark, folder, "song_ratings")).where("has_review = 1")
+    words = F.filter(F.split(F.lower("review"), WORD_SPLIT), lambda w: w != "")
+    weights = fit_word_weights(levels.select(F.col("rating_id").alias("id"), "level", "n_levels", words.alias("words")))
+    model = write_table(weights, os.path.join(new_table_path(spark, "review_words"), "model"))
+    return model.where(F.col("word") != INTERCEPT).select("word", F.col("n").alias("n_reviews"), (-F.col("weight")).alias("effect"))
