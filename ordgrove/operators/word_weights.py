@@ -4,21 +4,30 @@ Weights, gradients and the optimiser's history are columns of a table with one r
 word.  A limited-memory quasi-Newton step is a weighted sum of those columns, and its
 few coefficients follow from their inner products alone (Chen, Wang and Zhou, "Large-scale
 L-BFGS using MapReduce", 2014).  So no vector as long as the vocabulary leaves the
-cluster.  The intercept is the weight of an empty word that every text contains.
+cluster.  Vocabularies of at most ``MOST_SHARED`` words skip the tables: their weights are
+sent to the tasks and take the same steps, each in a single short job.  The intercept is the weight of an empty word that every text contains.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordgrove.operators import ordinal
+from ordgrove.operators.schemes import logistic
 from ordgrove.session import materialize, remove_steps
 
 INTERCEPT = ""
 #: Steps remembered by the optimiser.
 HISTORY = 8
+#: Words whose weights are sent to every task; the optimiser then keeps 41 numbers a word in memory.
+MOST_SHARED = 1_000_000
+SHARED_HISTORY = 20
 
 
 def step_coefficients(products: np.ndarray) -> np.ndarray:
@@ -41,7 +50,62 @@ def step_coefficients(products: np.ndarray) -> np.ndarray:
     return step
 
 
-def fit_word_weights(texts: DataFrame, ridge: float = 1.0, tolerance: float = 1e-7, most_passes: int = 1000) -> DataFrame:
+def _fit_shared(pairs: DataFrame, counts: DataFrame, mean: float, ridge: float, tolerance: float, most_passes: int) -> DataFrame:
+    """``fit_word_weights`` for a vocabulary whose weights fit into every task."""
+    spark = pairs.sparkSession
+    table = counts.toArrow().sort_by("word")  # the intercept's empty word comes first
+    n = table["n"].to_numpy()
+    numbers = spark.createDataFrame(pa.table({"word": table["word"], "number": pa.array(np.arange(len(n)), pa.int32())}))
+    numbered = pairs.join(F.broadcast(numbers), "word").groupBy("id", "level", "n_levels").agg(F.collect_list("number").alias("numbers"))
+    texts, path = materialize(numbered.drop("id"), "texts")
+    penalty = np.where(np.arange(len(n)) > 0, ridge, 0.0)
+    scale = np.sqrt(penalty + n / 3)
+
+    def evaluated(w: np.ndarray) -> tuple[float, np.ndarray]:
+        shared = spark.sparkContext.broadcast(w)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights = shared.value
+            sums = np.zeros(len(weights) + 1)  # the last one is the log-likelihood
+            for batch in batches:
+                level, top = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+                words = batch.column(2).flatten().to_numpy()
+                text = np.repeat(np.arange(len(level)), pc.list_value_length(batch.column(2)).to_numpy())
+                chi = np.bincount(text, weights[words], minlength=len(level))
+                upper = np.where(level < top, logistic(level + 0.5 + chi), 1.0)
+                lower = np.where(level > 1, logistic(level - 0.5 + chi), 0.0)
+                sums[:-1] += np.bincount(words, (1 - upper - lower)[text], minlength=len(weights))
+                sums[-1] += np.log(np.maximum(upper - lower, ordinal.PROB_FLOOR)).sum()
+            at = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], ["at", "value"])
+
+        found = texts.mapInArrow(run, "at bigint, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+        shared.unpersist()
+        sums = np.zeros(len(w) + 1)
+        sums[found["at"].to_numpy()] = found["value"].to_numpy()
+        return (penalty * w * w).sum() / 2 - sums[-1], penalty * w - sums[:-1]
+
+    w = np.where(penalty > 0, 0.0, mean)
+    loss, gradient = evaluated(w)
+    steps, changes, share = [], [], 1 / 16
+    for _ in range(most_passes):
+        if np.linalg.norm(gradient) <= ridge * tolerance:
+            remove_steps(spark, [path])
+            return spark.createDataFrame(pa.table({"word": table["word"], "n": table["n"], "weight": pa.array(w)}))
+        basis = np.array([*steps, *changes, gradient / scale])
+        move = share * step_coefficients(basis @ basis.T) @ basis
+        new_loss, new_gradient = evaluated(w + move / scale)
+        if new_loss <= loss + 1e-12 * abs(loss):
+            steps, changes = [*steps, move][-SHARED_HISTORY:], [*changes, (new_gradient - gradient) / scale][-SHARED_HISTORY:]
+            w, loss, gradient, share = w + move / scale, new_loss, new_gradient, 1.0
+        else:
+            share /= 4
+    raise RuntimeError(f"no maximum within {most_passes} passes; the gradient's length is {np.linalg.norm(gradient)}")
+
+
+def fit_word_weights(
+    texts: DataFrame, ridge: float = 1.0, tolerance: float = 1e-7, most_passes: int = 1000, most_shared: int = MOST_SHARED
+) -> DataFrame:
     """Weights that maximise sum ln P(level) - ridge / 2 * (sum of squared weights), the intercept's left out.
 
     ``texts`` has ``id``, ``level``, ``n_levels`` and ``words``, an array; how often a word
@@ -84,7 +148,10 @@ def fit_word_weights(texts: DataFrame, ridge: float = 1.0, tolerance: float = 1e
 
     none = F.array().cast("array<double>")
     mean = -(texts.agg(F.avg("level")).first()[0] or 0.0)
-    start = pairs.groupBy("word").agg(F.count("*").alias("n")).select(
+    counts = pairs.groupBy("word").agg(F.count("*").alias("n"))
+    if 0 < counts.count() <= most_shared:
+        return _fit_shared(pairs, counts, mean, ridge, tolerance, most_passes)
+    start = counts.select(
         "word", "n", F.when(F.col("word") == INTERCEPT, mean).otherwise(0.0).alias("w"), none.alias("s"), none.alias("y"),
         F.lit(None).cast("double").alias("move"), F.lit(None).cast("double").alias("before"),
     )

@@ -6,7 +6,8 @@ import pytest
 from ordgrove.operators.word_weights import fit_word_weights
 
 
-def test_weights_match_a_dense_fit(spark):
+@pytest.mark.parametrize("most_shared", [10, 9])
+def test_weights_match_a_dense_fit(spark, most_shared):
     rng = np.random.default_rng(5)
     x = (rng.random((120, 9)) < np.linspace(0.1, 0.7, 9)).astype(float)
     x[:, 8] = x[:, 7]  # two words that always stand together
@@ -15,7 +16,7 @@ def test_weights_match_a_dense_fit(spark):
     x[0] = 0
     texts = [(i, int(r), 4, [f"w{j}" for j in np.flatnonzero(row) for _ in range(1 + j % 2)]) for i, (r, row) in enumerate(zip(level, x))]
     table = spark.createDataFrame(texts, "id int, level int, n_levels int, words array<string>")
-    found = {r.word: r for r in fit_word_weights(table).collect()}
+    found = {r.word: r for r in fit_word_weights(table, most_shared=most_shared).collect()}
 
     full, w = np.column_stack([np.ones(120), x]), np.zeros(10)
     w[0] = -level.mean()
