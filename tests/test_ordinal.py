@@ -1,8 +1,10 @@
 """Ordinal models: training raises the likelihood; fitted models satisfy their laws."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from ordgrove.functions.links import LINKS
 from ordgrove.operators import cumulative, ordinal, prepare
 from ordgrove.plans import factors, linear
 from ordgrove.sources.tables import read_table
@@ -66,3 +68,31 @@ def test_select_model_chooses_the_best_score(spark, sf_small):
     chosen = [r for r in rows if r["chosen"]]
     assert len(rows) == 12 and len(chosen) == 1
     assert chosen[0]["score"] == max(r["score"] for r in rows)
+
+
+def test_shards_that_move_side_by_side_do_not_mix():
+    draw = np.random.default_rng(4)
+    n = 120
+    rows = pd.DataFrame({
+        "shard": np.sort(draw.integers(0, 5, n)), "_order": draw.random(n), "rating_id": np.arange(n), "user_id": draw.integers(0, 6, n),
+        "artist_id": draw.integers(0, 4, n), "level": draw.integers(1, 6, n), "n_levels": 5, "g": 0.1, "w0": 0.2, "x0": draw.random(n),
+    })
+    for column, key in (("u0", "user_id"), ("u1", "user_id"), ("a", "user_id"), ("v0", "artist_id"), ("v1", "artist_id"), ("b", "artist_id")):
+        rows[column] = draw.normal(0, 0.3, 6)[rows[key]]
+    for link in LINKS:
+        run = ordinal.shard_sgd(ordinal.SgdConfig(link=link, epochs=3, n_features=1))
+        together = run(rows).set_index(["shard", "entity", "entity_id"])["d_bias"]
+        alone = pd.concat([run(part) for _, part in rows.groupby("shard")]).set_index(["shard", "entity", "entity_id"])["d_bias"]
+        assert np.allclose(together.sort_index(), alone.sort_index(), atol=1e-12)
+        one = rows.head(1)
+        c = sum(one[["a", "b", "g"]].iloc[0]) + one.u0[0] * one.v0[0] + one.u1[0] * one.v1[0] + one.w0[0] * one.x0[0]
+        slope = ordinal.score_slopes(link, one.level.to_numpy(), one.n_levels.to_numpy(), np.array([c]))[0]
+        moved = ordinal.shard_sgd(ordinal.SgdConfig(link=link, epochs=1, n_features=1))(one)
+        assert np.allclose(moved["d_bias"], [0.05 * slope] * 3 + [0.05 * slope * one.x0[0]])
+
+
+def test_one_call_moves_many_shards(spark, sf_small):
+    rows, n_shards = factors._shard_rows(spark, sf_small, seed=1)
+    deltas = ordinal.shard_updates(rows, ordinal.SgdConfig())
+    assert "together" in deltas._jdf.queryExecution().executedPlan().toString()
+    assert deltas.select("shard").distinct().count() == n_shards > 1
