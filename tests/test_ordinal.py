@@ -96,3 +96,8 @@ def test_one_call_moves_many_shards(spark, sf_small):
     deltas = ordinal.shard_updates(rows, ordinal.SgdConfig())
     assert "together" in deltas._jdf.queryExecution().executedPlan().toString()
     assert deltas.select("shard").distinct().count() == n_shards > 1
+
+
+def test_averaging_moves_the_shards_once(spark, sf_small):
+    plan = factors.average_models(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan  # the averages are read, not found again for each use
