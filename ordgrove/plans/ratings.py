@@ -205,11 +205,10 @@ def word_features(spark: SparkSession, folder: str) -> DataFrame:
     words = msgs.select(
         "rating_id",
         F.filter(F.split(F.lower(F.col("review")), WORD_SPLIT), lambda w: w != "").alias("words"),
-    ).withColumn("n_words", F.size("words"))
-    counts = (
-        words.select("rating_id", "n_words", F.explode("words").alias("word"))
-        .groupBy("rating_id", "word", "n_words")
-        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    # counted within each review: a table of all words of many reviews would not fit a task
+    counts = words.select("rating_id", "words", F.size("words").alias("n_words"), F.explode(F.array_distinct("words")).alias("word")).withColumn(
+        "count", F.col("n_words") - F.size(F.array_remove("words", F.col("word")))
     )
     return counts.select(
         "rating_id",
