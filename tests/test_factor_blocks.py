@@ -44,3 +44,23 @@ def test_months_are_predicted_from_earlier_ones(spark, sf_small):
     assert rows["rating_id"].is_unique and len(rows) == later
     assert rows["level"].between(1, 6).all() and rows["prediction"].between(1, 6).all()
     assert (rows["level"] == rows["prediction"]).mean() > 0.9 * rows["level"].value_counts(normalize=True).max()
+
+
+def test_ratings_laid_out_by_user_stay_where_they_are(levels):
+    params = ordinal.init_params(levels, ordinal.RANK, 1).crossJoin(levels.sparkSession.createDataFrame([(1.0,), (2.0,)], "strength double"))
+    params = params.withColumn("factors", F.when(F.col("entity") == "global", F.array(F.lit(1.5), F.lit(2.5))).otherwise(F.col("factors")))
+    params = levels.sparkSession.createDataFrame(params.collect(), params.schema)
+    held = ordinal_prior.by_user(levels)
+    assert held.count() == levels.count()  # plans know the layout once the ratings are held
+    sums = ordinal_prior.scored(held, params, (1.0, 2.0)).groupBy("strength", "user_id").agg(F.sum("chi"))
+    above = []  # the plan's operators from the top down to the ratings
+    for line in sums._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, text) for d, text in above if d < depth] + [(depth, line)]
+        if "InMemoryTableScan" in line:
+            assert not any("Exchange hashpartitioning" in text for _, text in above)
+            break
+    else:
+        raise AssertionError("the ratings are not read from where they are held")
+    assert sums.count() == 2 * levels.select("user_id").distinct().count()
+    held.unpersist()
