@@ -33,7 +33,7 @@ def backtest_rating_model(spark: SparkSession, folder: str, seed: int = 42) -> D
     levels = valid.select(
         "rating_id", "user_id", "artist_id", month_of(F.col("received_at").cast("timestamp")).alias("month"), prepare.fixed_level(F.col("rating")).alias("level")
     )
-    levels = write_table(levels, os.path.join(out, "levels"))
+    levels = ordinal_prior.by_user(write_table(levels, os.path.join(out, "levels")))
     months = [r["month"] for r in levels.select("month").distinct().orderBy("month").collect()]
     model = None
     for month in months[1:]:
@@ -43,6 +43,7 @@ def backtest_rating_model(spark: SparkSession, folder: str, seed: int = 42) -> D
         rated = ordinal_prior.log_probability(ordinal_prior.scored(levels.where(F.col("month") == F.lit(month)), model, (STRENGTH,)))
         scores = rated.select("rating_id", "month", "level", ordinal_prior.predicted(F.col("cuts"), F.col("chi")).alias("prediction"), "log_p")
         write_table(scores, os.path.join(out, "scores"), "append")
+    levels.unpersist()
     if model is None:  # a single month leaves nothing to predict
         return levels.select("rating_id", "month", "level", F.col("level").alias("prediction")).where(F.lit(False))
     scores = spark.read.parquet(os.path.join(out, "scores"))
