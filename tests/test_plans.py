@@ -66,5 +66,5 @@ def test_words_are_counted_within_their_review(spark, sf_small):
     counted = ratings.word_features(spark, sf_small)
     aggregates = [line for line in plan_of(counted).splitlines() if "Aggregate" in line]
     assert aggregates and not any("word#" in line for line in aggregates)  # only copies of ratings are removed
-    sums = counted.groupBy("rating_id").agg(F.sum("relative").alias("all"), F.count_distinct("word").alias("words"), F.count("*").alias("rows"))
-    assert sums.where("abs(all - 1) > 1e-9 OR words <> rows").count() == 0 < sums.count()
+    sums = counted.groupBy("rating_id").agg(F.sum("relative").alias("total"), F.count_distinct("word").alias("n_words"), F.count("*").alias("n"))
+    assert sums.where("abs(total - 1) > 1e-9 OR n_words <> n").count() == 0 < sums.count()
