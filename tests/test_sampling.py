@@ -65,3 +65,9 @@ def test_first_rows_is_a_total_order(spark):
     df = spark.createDataFrame([(i % 3, i) for i in range(50)], "t int, key long")
     out = sampling.first_rows(df, 10, ["t", "key"]).orderBy("position").collect()
     assert [r["key"] for r in out] == sorted(range(0, 50, 3))[:10]
+
+
+def test_bootstrap_draws_are_not_sorted_to_find_their_ids(spark):
+    drawn = sampling.bootstrap_exact(spark.range(1000).withColumnRenamed("id", "key"), "key", 5, seed=1)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
