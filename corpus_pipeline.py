@@ -24,12 +24,12 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality model, fitted on all labels, does not reject."""
-    docs = with_row_keys(docs)
-    table, _ = materialize(statistics_table(docs.select("row", "doc_id", "text")), "statistics")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality(table.join(labels, "doc_id"), "quality")
-    rejected = score_quality(table, model).where(F.col("score") < LEAST_QUALITY).select("row")
-    return docs.join(rejected, "row", "left_anti").select(COLUMNS)
+    labelled, _ = materialize(statistics_table(docs.select("doc_id", "text")).join(labels, "doc_id"), "statistics")
+    model = fit_quality(labelled, "quality")
+    # reading the texts a second time takes less than storing them with a key for each row
+    judged = score_quality(statistics_table(docs.withColumn("judged", F.col("text")), "judged"), model)
+    return judged.where(F.col("score") >= LEAST_QUALITY).select(COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

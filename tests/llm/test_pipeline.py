@@ -49,3 +49,11 @@ def test_poor_texts_go_whatever_their_ids(spark, tmp_path):
     odd = [(500, good[0], "en"), (500, poor[0], "en"), (None, good[1], "en"), (None, poor[1], "en")]
     kept = corpus_pipeline.keep_good(spark, table(spark, rows + odd), str(tmp_path)).collect()
     assert sorted(r.text for r in kept) == sorted([*good, good[0], good[1]])
+
+
+def test_quality_stage_stores_no_texts(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    stored, materialize = [], corpus_pipeline.materialize
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df, tag: stored.extend(df.columns) or materialize(df, tag))
+    corpus_pipeline.keep_good(spark, table(spark, [(i, f"made up text {i}", "en") for i in range(40)]), str(tmp_path)).collect()
+    assert stored and "text" not in stored
