@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from ordgrove import session
+from ordgrove.operators import bagging
 from ordgrove.plans import forests, linear
 from ordgrove.sources.tables import read_table
 
@@ -25,3 +27,19 @@ def test_multinomial_baseline_has_a_row_per_level_and_feature(spark, sf_small):
     rows = linear.multinomial_baseline(spark, sf_small).collect()
     levels = {r.level for r in rows}
     assert min(levels) == 2 and len(rows) == 3 * len(levels)
+
+
+def test_wide_tables_are_read_by_short_methods(spark):
+    before = spark.conf.get(session.METHOD_CONF)
+    for job in (forests.train_cover_forest, forests.forest_size_sweep, forests.cover_binary_benchmark):
+        assert hasattr(job, "__wrapped__")
+    assert session.for_wide_tables(lambda s: s.conf.get(session.METHOD_CONF))(spark) == "8000"
+    assert spark.conf.get(session.METHOD_CONF) == before
+
+
+def test_rows_are_dealt_out_once_for_all_batches(spark):
+    rows = spark.range(100).selectExpr("id row_id", "string(id % 3) f", "string(id % 2) label")
+    codes = bagging.find_codes(rows, ["f"], "label", 1)
+    coded = session.cut_lineage(bagging.coded_rows(rows, ["f"], "label", codes))
+    plan = bagging.samples(coded, {0: [1]}, codes, 1, 100)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan
