@@ -101,3 +101,18 @@ def test_one_call_moves_many_shards(spark, sf_small):
 def test_averaging_moves_the_shards_once(spark, sf_small):
     plan = factors.average_models(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInPandas" not in plan  # the averages are read, not found again for each use
+
+
+def test_training_removes_copies_of_ratings_once(spark, sf_small):
+    for job in (factors.fit_ordinal_hybrid, factors.train_ordinal_factors):
+        assert not any("song_ratings" in file for file in job(spark, sf_small, epochs=1).inputFiles())
+
+
+def test_start_values_need_no_join(spark, sf_small):
+    levels = _levels(spark, sf_small).select("rating_id", "user_id", "artist_id")
+    params = ordinal.params_as_tables(ordinal.init_params(levels, 2, seed=3))
+    columns = ["rating_id", "u", "a", "v", "b", "g"]
+    joined = ordinal.with_params(levels, *params).select(columns)
+    started = ordinal.with_start(levels, 2, seed=3).select(columns)
+    assert "Join" not in ordinal.with_start(spark.range(1).selectExpr("id AS user_id", "id AS artist_id"), 2, 3)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(started.collect()) == sorted(joined.collect())
