@@ -116,3 +116,12 @@ def test_start_values_need_no_join(spark, sf_small):
     started = ordinal.with_start(levels, 2, seed=3).select(columns)
     assert "Join" not in ordinal.with_start(spark.range(1).selectExpr("id AS user_id", "id AS artist_id"), 2, 3)._jdf.queryExecution().executedPlan().toString()
     assert sorted(started.collect()) == sorted(joined.collect())
+
+
+def test_predicted_level_counts_the_cut_points_passed(spark):
+    scores = [-9.0, -3.5, -3.4999, -2.5000001, -2.5, -1.5, -1.4999, 0.0, 7.0, float("-inf"), float("inf")]
+    rows = spark.createDataFrame([(c, r) for c in scores for r in (1, 2, 4)], "chi double, r int")
+    for row in rows.select("chi", "r", ordinal.predict_level(F.col("chi"), F.col("r")).alias("level")).collect():
+        assert row.level == 1 + sum(k + 0.5 < -row.chi for k in range(1, row.r))
+    undefined = spark.createDataFrame([(None,), (float("nan"),)], "chi double").select(ordinal.predict_level(F.col("chi"), F.lit(4)))
+    assert [r[0] for r in undefined.collect()] == [1, 4]
